@@ -42,14 +42,15 @@ PLANE_DEFAULTS = {
 MISSING_CODE = "NA"
 
 
-def clean_flights(df: DataFrame) -> DataFrame:
+def clean_flights(df: DataFrame, with_row_id: bool = True) -> DataFrame:
     """Silver flights: real ``fly_date``, clock times as wall-clock timestamps, a unique ``stg_id``.
 
     ``fly_date`` comes from Year, Month and DayofMonth (NULL when a part is NULL or the date does
     not exist). ``DepTime`` and ``ArrTime`` become ``timestamp_ntz`` on ``fly_date``; 2400 is the
     next midnight and an invalid clock is NULL. Arrival is dated on the flight day even when it
     is earlier than departure, since the feed carries no time zones to prove an overnight leg.
-    Scheduled times stay HHMM ints. The calendar parts are dropped.
+    Scheduled times stay HHMM ints. The calendar parts are dropped. Reports that never read
+    ``stg_id`` pass ``with_row_id=False`` and get every other column.
     """
     dated = df.withColumn("fly_date", date_from_parts("Year", "Month", "DayofMonth"))
     timed = dated.withColumns(
@@ -58,6 +59,8 @@ def clean_flights(df: DataFrame) -> DataFrame:
             "ArrTime": hhmm_to_timestamp("fly_date", "ArrTime"),
         }
     )
+    if not with_row_id:
+        return timed.select(*[c for c in schemas.SILVER_FLIGHT_COLUMNS if c != "stg_id"])
     return with_load_row_id(timed, "stg_id").select(*schemas.SILVER_FLIGHT_COLUMNS)
 
 
@@ -117,6 +120,11 @@ def silver_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clean_flights(raw_table(spark, raw_dir, "flight_legs"))
 
 
+def report_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned flights of every load day, without the row id the reports never read."""
+    return clean_flights(raw_table(spark, raw_dir, "flight_legs"), with_row_id=False)
+
+
 def silver_planes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleaned registry rows of every load day, as the appended silver table holds them."""
     return clean_planes(raw_table(spark, raw_dir, "plane_registry"))
