@@ -153,11 +153,16 @@ def judge_load(
 
 
 def _gate_one_table(
-    keys: list[str], order_col: str, count_col: str, max_growth_pct: float, max_drop_pct: float | None
+    keys: list[str],
+    order_col: str,
+    count_col: str,
+    max_growth_pct: float,
+    max_drop_pct: float | None,
+    start_baseline: int | None = None,
 ):
     def judge(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col).reset_index(drop=True)
-        baseline = None
+        baseline = start_baseline
         previous, pcts, statuses = [], [], []
         for count in pdf[count_col]:
             current = None if pd.isna(count) else int(count)
@@ -184,17 +189,19 @@ def gate_loads(
     count_col: str = "row_count",
     max_growth_pct: float = DEFAULT_MAX_GROWTH_PCT,
     max_drop_pct: float | None = None,
+    start_baseline: int | None = None,
 ) -> DataFrame:
     """Judges each load (one row per ``keys`` and ``order_col``) against the previous accepted load.
 
-    ``previous_count`` is the latest earlier accepted count (NULL for the first load);
-    ``change_pct`` follows ``change_pct``. A rejected load never becomes a baseline. Each table
-    (``keys``) is judged in one pandas group holding its per-load counts only.
+    ``previous_count`` is the latest earlier accepted count (``start_baseline`` before the
+    first load, NULL by default); ``change_pct`` follows ``change_pct``. A rejected load never
+    becomes a baseline. Each table (``keys``) is judged in one pandas group holding its
+    per-load counts only, one row per load, never the loaded rows.
     """
     key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.select(*keys, order_col).schema.fields)
     schema = f"{key_fields}, {GATE_SCHEMA}"
     return counts.select(*keys, order_col, count_col).groupBy(*keys).applyInPandas(
-        _gate_one_table(keys, order_col, count_col, max_growth_pct, max_drop_pct), schema
+        _gate_one_table(keys, order_col, count_col, max_growth_pct, max_drop_pct, start_baseline), schema
     )
 
 

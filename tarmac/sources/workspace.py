@@ -34,6 +34,14 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, asked of the Hadoop file system that serves it (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"

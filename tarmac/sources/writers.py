@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tarmac import schemas
 from tarmac.sources.readers import format_name
+from tarmac.sources.workspace import path_exists
 
 
 class SchemaConflictError(ValueError):
@@ -30,6 +31,8 @@ class SchemaConflictError(ValueError):
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """Schema of the table stored at ``path``, merged over all its files; None when nothing is there."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(format_name(fmt)).option("mergeSchema", "true").load(path).schema
     except AnalysisException:
@@ -124,8 +127,7 @@ def _audit_schema() -> T.StructType:
 
 def read_audit(spark: SparkSession, audit_path: str) -> DataFrame:
     """The load-audit table; empty when nothing was audited yet."""
-    existing = stored_schema(spark, audit_path)
-    if existing is None:
+    if not path_exists(spark, audit_path):
         return spark.createDataFrame([], _audit_schema())
     return spark.read.schema(_audit_schema()).parquet(audit_path)
 
@@ -152,8 +154,13 @@ def append_audit(
     path: str | None,
 ) -> None:
     """Appends one row to the load-audit table."""
-    row = [(table_name, int(version), operation, load_date, row_count, path)]
-    spark.createDataFrame(row, _audit_schema()).coalesce(1).write.mode("append").parquet(audit_path)
+    append_audit_rows(spark, audit_path, [(table_name, int(version), operation, load_date, row_count, path)])
+
+
+def append_audit_rows(spark: SparkSession, audit_path: str, rows: list[tuple]) -> None:
+    """Appends audit rows ``(table, version, operation, load day, rows, path)`` in one small file."""
+    if rows:
+        spark.createDataFrame(rows, _audit_schema()).coalesce(1).write.mode("append").parquet(audit_path)
 
 
 def observed_write(df: DataFrame, path: str, **write_args) -> int:

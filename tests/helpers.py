@@ -94,3 +94,29 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(buffer):
         df.explain(mode="formatted")
     return buffer.getvalue()
+
+
+def land(spark, raw_dir: str, root: str, datasets=None):
+    """Writes raw tables as bronze landing folders (one per load day) in each feed's format."""
+    from tarmac.plans.daily import BRONZE, Layout
+    from tarmac.sources import raw_table
+
+    sources = {
+        "flights": "flight_legs",
+        "planes": "plane_registry",
+        "airports": "airport_codes",
+        "cancellations": "cancel_reasons",
+        "carriers": "carrier_codes",
+        "cities": "city_loads",
+        "airline_feed": "airline_feed",
+    }
+    for dataset in datasets or BRONZE:
+        spec = BRONZE[dataset]
+        df = raw_table(spark, raw_dir, sources[dataset])
+        if dataset == "airline_feed":
+            df = df.select("response", "page", "dw_load_date")
+        writer = df.write.mode("overwrite").partitionBy("dw_load_date").format(spec.fmt)
+        for key, value in spec.options:
+            if key == "header":
+                writer = writer.option(key, str(value).lower())
+        writer.save(Layout(root).bronze(dataset))
