@@ -206,6 +206,33 @@ def scd2_merge(
     return retired_before.unionByName(merged)
 
 
+def merge_state(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    created: str = "created_on",
+    updated: str = "updated_on",
+) -> DataFrame:
+    """Merges a current-state table into another by key, the later ``updated`` day winning.
+
+    Both sides hold one row per key with ``created`` and ``updated`` days (``latest_state``
+    output). A key present on both sides takes every value (NULL included) of the side updated
+    later, and the earlier ``created`` day; re-merging rows already merged changes nothing.
+    """
+    s = incoming.select(
+        *keys, *[F.col(c).alias(f"__s_{c}") for c in columns], F.col(created).alias("__s_created"), F.col(updated).alias("__s_updated")
+    )
+    joined = stored.select(*keys, *columns, created, updated).join(s, keys, "full")
+    take = F.col("__s_updated").isNotNull() & (F.col(updated).isNull() | (F.col("__s_updated") >= F.col(updated)))
+    return joined.select(
+        *keys,
+        *[F.when(take, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in columns],
+        F.least(F.col(created), F.col("__s_created")).alias(created),
+        F.when(take, F.col("__s_updated")).otherwise(F.col(updated)).alias(updated),
+    )
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
