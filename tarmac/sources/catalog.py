@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tarmac.sources.workspace import path_exists
+
 LAYERS = ("silver", "gold")
 
 
@@ -49,7 +51,7 @@ def register(
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct.fields)
         partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt}{partitioned} LOCATION '{path}'")
-    if partition_by or _is_partitioned(spark, name):
+    if path_exists(spark, path) and (partition_by or _is_partitioned(spark, name)):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
