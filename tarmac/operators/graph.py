@@ -61,11 +61,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     converge in O(log^2 n) rounds, each a few joins and aggregations over the edge list.
     Returns ``vertex``, ``component`` and ``size`` (vertices in the component).
     """
-    vertices = (
-        edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex"))).distinct()
-    )
-    vertices = _checkpointed(vertices)
-    current = _checkpointed(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    links = _checkpointed(edges.select("src", "dst").distinct())
+    vertices = links.select(F.col("src").alias("vertex")).unionByName(links.select(F.col("dst").alias("vertex"))).distinct()
+    current = links.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         nxt = _checkpointed(_small_star(_large_star(current)))
         if _same_edges(nxt, current):

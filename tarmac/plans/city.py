@@ -37,6 +37,19 @@ def city_change_classes(loads: DataFrame) -> DataFrame:
     return classes.select("id", schemas.LOAD_DATE, "change", "changed_columns")
 
 
+def city_change_sets(loads: DataFrame) -> DataFrame:
+    """The change set each load stages before its merge: inserts (new ids) and updates (changed ids), flagged active.
+
+    Inserts and updates are joined by column name, duplicates kept; both come from the same
+    classification, so the input is shuffled once.
+    """
+    classes = changes.change_classes(loads, KEYS, TRACKED)
+    columns = [*KEYS, *TRACKED, F.lit(1).cast("int").alias(changes.ACTIVE), schemas.LOAD_DATE]
+    inserts = classes.where(F.col("change") == "new").select(*columns)
+    updates = classes.where(F.col("change") == "changed").select(*columns)
+    return inserts.unionByName(updates)
+
+
 def city_upsert(loads: DataFrame) -> DataFrame:
     """Current city table after upserting every load in date order: latest values, first and last load day."""
     return changes.latest_state(loads, KEYS, TRACKED)
@@ -89,6 +102,10 @@ def run_city_change_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return city_change_classes(city_loads(spark, raw_dir))
 
 
+def run_city_change_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return city_change_sets(city_loads(spark, raw_dir))
+
+
 def run_city_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     return city_upsert(city_loads(spark, raw_dir))
 
@@ -136,6 +153,11 @@ SELECT id, dw_load_date,
 FROM c
 """
 
+CITY_CHANGE_SETS_SQL = _CLASSES_CTE + f"""
+SELECT id, name, countrycode, district, population, 1 AS is_active, dw_load_date
+FROM c WHERE prev_date IS NULL OR {_DIFFERS}
+"""
+
 CITY_UPSERT_SQL = """
 SELECT id, name, countrycode, district, population, created_on, dw_load_date AS updated_on
 FROM (SELECT *, min(dw_load_date) OVER (PARTITION BY id) AS created_on FROM city_loads)

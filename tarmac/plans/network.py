@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.graph import bfs_hops, connected_components
 from tarmac.sources.readers import raw_table
+from tarmac.sources.workspace import shared_dir
 
 
 def flown_routes(raw_flights: DataFrame) -> DataFrame:
@@ -21,19 +22,28 @@ def route_network_components(raw_flights: DataFrame) -> DataFrame:
     return parts.select(F.col("vertex").alias("airport"), "component", "size")
 
 
-def busiest_hub(raw_flights: DataFrame) -> str:
-    """The origin with the most flown legs, ties to the smallest code."""
-    counts = raw_flights.where(F.col("Cancelled") == 0).groupBy("Origin").agg(F.count(F.lit(1)).alias("legs"))
-    top = counts.orderBy(F.col("legs").desc(), F.col("Origin").asc()).limit(1).collect()
+def route_legs(raw_flights: DataFrame) -> DataFrame:
+    """Flown legs per (src, dst) airport pair, checkpointed: one pass over the flights feeds the whole search."""
+    flown = raw_flights.where(F.col("Cancelled") == 0)
+    legs = flown.groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst")).agg(F.count(F.lit(1)).alias("legs"))
+    shared_dir(raw_flights.sparkSession)
+    return legs.checkpoint(eager=True)
+
+
+def busiest_hub(routes: DataFrame) -> str:
+    """The origin with the most flown legs, ties to the smallest code (``routes`` from ``route_legs``)."""
+    counts = routes.groupBy("src").agg(F.sum("legs").alias("legs"))
+    top = counts.orderBy(F.col("legs").desc(), F.col("src").asc()).limit(1).collect()
     if not top:
         raise ValueError("no flown legs: the network has no hub")
-    return top[0]["Origin"]
+    return top[0]["src"]
 
 
 def hub_hop_distance(raw_flights: DataFrame) -> DataFrame:
     """Least number of flown legs from the busiest hub to every airport it reaches, the hub at 0."""
-    hub = busiest_hub(raw_flights)
-    hops = bfs_hops(flown_routes(raw_flights), hub)
+    routes = route_legs(raw_flights)
+    hub = busiest_hub(routes)
+    hops = bfs_hops(routes.select("src", "dst"), hub)
     return hops.select(F.col("vertex").alias("airport"), F.lit(hub).alias("hub"), F.col("hops").cast("int").alias("hops"))
 
 

@@ -83,6 +83,17 @@ def run_flight_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def run_flight_report_with_reasons(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gold rows plus the readable cancellation reason of each flight's cancellation code."""
+    return flight_report(
+        cleaning.silver_flights(spark, raw_dir),
+        cleaning.silver_carriers(spark, raw_dir),
+        cleaning.silver_planes(spark, raw_dir),
+        cleaning.silver_cancellations(spark, raw_dir),
+        extra_columns=("Cancellation_Reason",),
+    )
+
+
 def run_latest_carriers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The carrier dimension the report joins to."""
     return latest_carriers(cleaning.silver_carriers(spark, raw_dir))

@@ -18,6 +18,24 @@ def test_flight_report_matches_sql(spark, request, folder):
     assert_same_rows(df, con, reporting.FLIGHT_REPORT_WITHOUT_ROW_ID_SQL, cols)
 
 
+def test_report_with_cancellation_reasons(spark, sf001, duck_sf001):
+    df = reporting.run_flight_report_with_reasons(spark, sf001)
+    assert df.columns == schemas.GOLD_COLUMNS + ["Cancellation_Reason"]
+    sql = f"""
+        WITH r AS ({reporting.FLIGHT_REPORT_WITHOUT_ROW_ID_SQL}),
+        reasons AS (
+            SELECT replace(Code, '"', '') AS Code, replace(Description, '"', '') AS Description
+            FROM cancel_reasons
+            QUALIFY row_number() OVER (PARTITION BY replace(Code, '"', '')
+                                       ORDER BY dw_load_date DESC, replace(Description, '"', '') DESC) = 1
+        )
+        SELECT r.*, reasons.Description AS Cancellation_Reason
+        FROM r LEFT JOIN reasons ON reasons.Code = r.CancellationCode
+    """
+    cols = [c for c in df.columns if c != "stg_id"]
+    assert_same_rows(df, duck_sf001, sql, cols)
+
+
 def test_gold_rows_equal_fact_rows(spark, sf001):
     gold = reporting.run_flight_report(spark, sf001)
     silver = cleaning.silver_flights(spark, sf001)
