@@ -2,9 +2,9 @@
 
 A dimension is broadcast only after its size has been checked: the rows are counted and
 multiplied by a per-type width estimate, and only a side under ``max_bytes`` gets the
-broadcast hint. A larger dimension is joined by a shuffle join instead, where adaptive
-execution splits fact partitions made large by a hot key (for example a placeholder tail
-number) rather than sending them to one task.
+broadcast hint. A larger dimension is joined by a salted shuffle join instead: NULL keys and
+known hot keys (for example a placeholder tail number) are spread over several tasks rather
+than sent to one, and adaptive execution splits any other partition a hot key makes large.
 """
 
 from __future__ import annotations
@@ -48,6 +48,40 @@ def broadcast_if_small(dim: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES)
     return (F.broadcast(dim) if fits else dim), fits
 
 
+DEFAULT_SALT_BUCKETS = 32
+
+
+def salted_left_join(
+    fact: DataFrame,
+    side: DataFrame,
+    fact_key: str,
+    side_key: str,
+    hot_keys: list[str] | tuple[str, ...] = (),
+    buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Shuffle left join that spreads NULL keys and known hot keys over ``buckets`` tasks.
+
+    Fact rows whose key is NULL or one of ``hot_keys`` get a salt from a hash of the whole
+    row (deterministic, so a recomputed task salts the same way); every other row gets salt 0.
+    Only the side rows of hot keys are copied once per salt value, so the side grows by at most
+    ``len(hot_keys) * buckets`` rows. A NULL key still matches nothing, and each fact row still
+    meets exactly one copy of its side row, so the result equals the unsalted join.
+    """
+    salt = "__salt"
+    hot = F.col(fact_key).isNull()
+    if hot_keys:
+        hot = hot | F.col(fact_key).isin(*hot_keys)
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn(salt, F.when(hot, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(
+        F.col(side_key).isin(*hot_keys) if hot_keys else F.lit(False),
+        F.sequence(F.lit(0), F.lit(buckets - 1)),
+    ).otherwise(F.array(F.lit(0)))
+    salted_side = side.withColumn(salt, F.explode(copies))
+    cond = (salted_fact[fact_key] == salted_side[side_key]) & (salted_fact[salt] == salted_side[salt])
+    return salted_fact.join(salted_side, cond, "left").drop(salt).drop(salted_side[side_key])
+
+
 def lookup(
     fact: DataFrame,
     dim: DataFrame,
@@ -55,15 +89,24 @@ def lookup(
     dim_key: str,
     columns: list[str] | dict[str, str],
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_keys: list[str] | tuple[str, ...] = (),
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Left-joins ``columns`` of ``dim`` onto ``fact`` where ``fact[fact_key] == dim[dim_key]``.
 
     ``dim`` must hold at most one row per key, so no fact row is duplicated or dropped.
     ``columns`` is a list of names, or a mapping from dimension name to output name.
     A NULL or unknown key leaves the looked-up columns NULL.
+
+    A dimension that passes the size check is broadcast and the fact is not shuffled. A larger
+    one is joined by a salted shuffle join (``salted_left_join``), which spreads NULL keys and
+    the given ``hot_keys`` (for example placeholder codes known to carry many rows) over
+    ``salt_buckets`` tasks; adaptive execution additionally splits any other skewed partition.
     """
     mapping = columns if isinstance(columns, dict) else {c: c for c in columns}
     key = "__lookup_key"
     side = dim.select(F.col(dim_key).alias(key), *[F.col(src).alias(dst) for src, dst in mapping.items()])
-    side, _ = broadcast_if_small(side, max_broadcast_bytes)
-    return fact.join(side, fact[fact_key] == side[key], "left").drop(key)
+    side, fits = broadcast_if_small(side, max_broadcast_bytes)
+    if fits:
+        return fact.join(side, fact[fact_key] == side[key], "left").drop(key)
+    return salted_left_join(fact, side, fact_key, key, hot_keys, salt_buckets)

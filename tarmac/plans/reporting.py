@@ -36,6 +36,10 @@ def latest_cancellations(cancellations: DataFrame) -> DataFrame:
     )
 
 
+# Tail numbers the on-time feed uses when the aircraft is unknown; they can carry a large share
+# of the flights, so a shuffle join spreads them over several tasks.
+TAIL_PLACEHOLDERS = ("0", "000000", "UNKNOW")
+
 # Columns a caller may add to the declared gold layout.
 OPTIONAL_COLUMNS = ("Cancellation_Reason", "ArrDelay", "DepDelay")
 
@@ -59,7 +63,9 @@ def flight_report(
         raise ValueError(f"unknown extra columns: {sorted(unknown)}")
     fact = flights.withColumnRenamed("TailNum", "Tail_Num")
     fact = lookup(fact, latest_carriers(carriers), "UniqueCarrier", "Code", {"Description": "Airline_Name"}, max_broadcast_bytes)
-    fact = lookup(fact, latest_planes(planes), "Tail_Num", "tailnum", schemas.PLANE_ATTRIBUTES, max_broadcast_bytes)
+    fact = lookup(
+        fact, latest_planes(planes), "Tail_Num", "tailnum", schemas.PLANE_ATTRIBUTES, max_broadcast_bytes, TAIL_PLACEHOLDERS
+    )
     if "Cancellation_Reason" in extra_columns:
         if cancellations is None:
             raise ValueError("Cancellation_Reason needs the cancellation lookup")

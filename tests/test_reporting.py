@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.plans import cleaning, reporting
-from tests.helpers import assert_same_rows, plan_text
+from tarmac.operators.lookup import salted_left_join
+from tests.helpers import assert_same_rows, plan_text, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -85,11 +86,24 @@ def test_oversized_dimension_falls_back_to_shuffle_join(spark, sf001):
         )
         plan = plan_text(df)
         assert "SortMergeJoin" in plan
-        assert df.count() == cleaning.silver_flights(spark, sf001).count()
+        cols = [c for c in df.columns if c != "stg_id"]
+        broadcast = reporting.run_flight_report(spark, sf001)
+        assert sorted(spark_rows(df, cols), key=repr) == sorted(spark_rows(broadcast, cols), key=repr)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_salted_join_equals_plain_join(spark):
+    # many NULL and placeholder keys, as a skewed fact would have
+    fact_rows = [(i, None if i % 3 == 0 else ("0" if i % 3 == 1 else f"N{i % 11}")) for i in range(600)]
+    fact = spark.createDataFrame(fact_rows, "id int, tail string")
+    side = spark.createDataFrame([("0", "placeholder")] + [(f"N{i}", f"maker{i}") for i in range(8)], "k string, maker string")
+    salted = salted_left_join(fact, side, "tail", "k", hot_keys=("0",), buckets=7)
+    plain = fact.join(side, fact["tail"] == side["k"], "left").drop("k")
+    assert salted.columns == plain.columns
+    assert sorted(spark_rows(salted), key=repr) == sorted(spark_rows(plain), key=repr)
+
+
 def test_extra_columns(spark, sf0001):
     df = reporting.flight_report(
         cleaning.silver_flights(spark, sf0001),
