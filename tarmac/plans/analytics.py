@@ -172,6 +172,21 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_chain_breaks(flights: DataFrame) -> DataFrame:
+    """Per aircraft and departure day: flown legs, legs with a next leg, chain breaks and the shortest ground time.
+
+    A chain break is a next departure from another airport than where the aircraft landed:
+    a missing leg in the feed or a wrong tail number.
+    """
+    rotations = aircraft_rotations(flights).withColumn("dep_date", F.to_date("DepTime"))
+    return rotations.groupBy("TailNum", "dep_date").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count("next_dep").alias("followed"),
+        _count_if(F.col("breaks_chain")).alias("breaks"),
+        F.min("ground_minutes").alias("min_ground_minutes"),
+    )
+
+
 def overnight_legs(flights: DataFrame) -> DataFrame:
     """Legs per carrier and day with both clocks known, and those whose arrival clock precedes departure."""
     return (
@@ -420,6 +435,10 @@ def run_aircraft_rotations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return aircraft_rotations(cleaning.report_flights(spark, raw_dir))
 
 
+def run_aircraft_chain_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return aircraft_chain_breaks(cleaning.report_flights(spark, raw_dir))
+
+
 def run_overnight_legs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return overnight_legs(cleaning.report_flights(spark, raw_dir))
 
@@ -561,6 +580,13 @@ LEFT JOIN (SELECT TailNum, DepTime, min(Origin) AS first_origin FROM legs GROUP
  AND n.DepTime = (SELECT min(DepTime) FROM legs x WHERE x.TailNum = l.TailNum AND x.DepTime > l.DepTime)
 """
 
+AIRCRAFT_CHAIN_BREAKS_SQL = f"""
+SELECT TailNum, CAST(DepTime AS DATE) AS dep_date, count(*) AS legs, count(next_dep) AS followed,
+       count(*) FILTER (WHERE breaks_chain) AS breaks, min(ground_minutes) AS min_ground_minutes
+FROM ({AIRCRAFT_ROTATIONS_SQL})
+GROUP BY ALL
+"""
+
 OVERNIGHT_LEGS_SQL = _WITH_FLIGHTS + """
 SELECT UniqueCarrier, fly_date, count(*) AS legs, count(*) FILTER (WHERE ArrTime < DepTime) AS overnight
 FROM clean_flights WHERE DepTime IS NOT NULL AND ArrTime IS NOT NULL

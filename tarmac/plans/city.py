@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import schemas
@@ -37,6 +37,18 @@ def city_change_classes(loads: DataFrame) -> DataFrame:
     return classes.select("id", schemas.LOAD_DATE, "change", "changed_columns")
 
 
+def city_version_timeline(history: DataFrame) -> DataFrame:
+    """Each type-2 version with the day it became valid and the day the next version replaced it (NULL if current)."""
+    by_id = Window.partitionBy(*KEYS).orderBy(schemas.LOAD_DATE)
+    return history.select(
+        *KEYS,
+        *TRACKED,
+        F.col(schemas.LOAD_DATE).alias("valid_from"),
+        F.lead(schemas.LOAD_DATE).over(by_id).alias("valid_to"),
+        changes.ACTIVE,
+    )
+
+
 def city_change_sets(loads: DataFrame) -> DataFrame:
     """The change set each load stages before its merge: inserts (new ids) and updates (changed ids), flagged active.
 
@@ -102,6 +114,10 @@ def run_city_change_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return city_change_classes(city_loads(spark, raw_dir))
 
 
+def run_city_version_timeline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return city_version_timeline(scd2_city(city_loads(spark, raw_dir)))
+
+
 def run_city_change_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return city_change_sets(city_loads(spark, raw_dir))
 
@@ -153,6 +169,12 @@ SELECT id, dw_load_date,
 FROM c
 """
 
+CITY_VERSION_TIMELINE_SQL = f"""
+SELECT id, name, countrycode, district, population, dw_load_date AS valid_from,
+       lead(dw_load_date) OVER (PARTITION BY id ORDER BY dw_load_date) AS valid_to, is_active
+FROM ({SCD2_CITY_SQL})
+"""
+
 CITY_CHANGE_SETS_SQL = _CLASSES_CTE + f"""
 SELECT id, name, countrycode, district, population, 1 AS is_active, dw_load_date
 FROM c WHERE prev_date IS NULL OR {_DIFFERS}

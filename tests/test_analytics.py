@@ -14,6 +14,7 @@ CASES = [
     (analytics.run_aircraft_daily_utilization, analytics.AIRCRAFT_DAILY_UTILIZATION_SQL),
     (analytics.run_aircraft_rotations, analytics.AIRCRAFT_ROTATIONS_SQL),
     (analytics.run_overnight_legs, analytics.OVERNIGHT_LEGS_SQL),
+    (analytics.run_aircraft_chain_breaks, analytics.AIRCRAFT_CHAIN_BREAKS_SQL),
     (analytics.run_delay_by_aircraft_type, analytics.DELAY_BY_AIRCRAFT_TYPE_SQL),
     (analytics.run_carrier_share_by_airport, analytics.CARRIER_SHARE_BY_AIRPORT_SQL),
     (analytics.run_daily_on_time_rate, analytics.DAILY_ON_TIME_RATE_SQL),

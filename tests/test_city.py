@@ -13,6 +13,7 @@ CASES = [
     (city.run_city_change_classes, city.CITY_CHANGE_CLASSES_SQL),
     (city.run_city_upsert, city.CITY_UPSERT_SQL),
     (city.run_city_change_sets, city.CITY_CHANGE_SETS_SQL),
+    (city.run_city_version_timeline, city.CITY_VERSION_TIMELINE_SQL),
     (city.run_new_city_keys, city.NEW_CITY_KEYS_SQL),
     (city.run_city_as_of, city.CITY_AS_OF_SQL),
     (city.run_city_load_validation, city.CITY_LOAD_VALIDATION_SQL),
