@@ -28,10 +28,18 @@ def test_register_silver_tables_counts_match_jobs(spark, sf0001):
     assert partitions == raw_table(spark, sf0001, "flight_legs").select("dw_load_date").distinct().count()
 
 
-def test_load_history_counts_each_day(spark, sf0001, duck_connection_0001):
-    got = publishing.load_history(spark, sf0001).orderBy("version").collect()
-    want = duck_connection_0001.sql("SELECT dw_load_date, count(*) FROM flight_legs GROUP BY 1 ORDER BY 1").fetchall()
-    assert [(r["version"], r["dw_load_date"], r["row_count"]) for r in got] == [(i + 1, d, n) for i, (d, n) in enumerate(want)]
+def test_load_history_counts_each_day(spark, odd, tmp_dir):
+    raw = raw_table(spark, odd, "flight_legs")
+    days = [r[0] for r in raw.select("dw_load_date").distinct().orderBy("dw_load_date").limit(12).collect()]
+    folder = os.path.join(tmp_dir, "raw")
+    raw.where(F.col("dw_load_date").isin(days)).write.parquet(os.path.join(folder, "flight_legs.parquet"))
+    got = publishing.load_history(spark, folder).orderBy("version").collect()
+    want = (
+        raw.where(F.col("dw_load_date").isin(days)).groupBy("dw_load_date").count().orderBy("dw_load_date").collect()
+    )
+    assert [(r["version"], r["dw_load_date"], r["row_count"]) for r in got] == [
+        (i + 1, w["dw_load_date"], w["count"]) for i, w in enumerate(want)
+    ]
     assert {r["operation"] for r in got} == {"WRITE"} and {r["table_name"] for r in got} == {"flights"}
 
 
