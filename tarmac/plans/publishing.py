@@ -80,6 +80,8 @@ def load_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Every write replaces the table with that day's batch; its row count is observed during the
     write itself and appended to the load-audit table with the next version. No gate applies.
+    The days run one after another: appends to one table must not run concurrently, since
+    concurrent writers to one folder share the file committer's temporary folder.
     """
     layout = daily.Layout(scratch_dir(spark, "load-history"))
     raw = raw_table(spark, raw_dir, "flight_legs")

@@ -14,6 +14,7 @@ with DataFrame calls:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -165,7 +166,7 @@ def append_audit_rows(spark: SparkSession, audit_path: str, rows: list[tuple]) -
 
 def observed_write(df: DataFrame, path: str, **write_args) -> int:
     """Writes ``df`` and returns the number of rows written, counted during the write itself."""
-    obs = Observation("rows_written")
+    obs = Observation(f"rows_written_{uuid.uuid4().hex[:12]}")
     write(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **write_args)
     return int(obs.get["rows"])
 
