@@ -85,8 +85,9 @@ def write(
     writer = df.write.format(format_name(fmt)).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Always explicit, so a session-wide default cannot turn a whole-table replacement into a
+    # partial one (or the reverse).
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic_partitions else "static")
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import schemas
-from tarmac.plans import reporting
+from tarmac.plans import network, reporting
 from tarmac.sources import catalog, readers, writers
 from tarmac.sources.workspace import path_exists
 from tests.helpers import plan_text
@@ -95,3 +95,22 @@ def test_load_date_filter_prunes_folders(spark, tmp_dir):
 def test_report_runs_without_python_evaluation(spark, sf0001):
     plan = plan_text(reporting.run_flight_report(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_whole_table_overwrite_ignores_a_dynamic_session_default(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "snap")
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 8)
+    writers.write(spark.createDataFrame([(1, d1)], "x int, dw_load_date date"), path, partition_by=["dw_load_date"])
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        writers.write(spark.createDataFrame([(2, d2)], "x int, dw_load_date date"), path, partition_by=["dw_load_date"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert [r["x"] for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_route_scan_reads_three_columns_and_pushes_the_filter(spark, sf0001):
+    plan = plan_text(network.flown_routes(readers.raw_table(spark, sf0001, "flight_legs")))
+    assert "PushedFilters: [IsNotNull(Cancelled), EqualTo(Cancelled,0)]" in plan
+    assert "ReadSchema: struct<Origin:string,Dest:string,Cancelled:int>" in plan
