@@ -73,6 +73,7 @@ def test_impossible_dates_are_null(spark):
 
 
 def test_airport_description_edge_cases(spark):
+    # descriptions made up for the test, one per split rule
     rows = [
         ("A1", "Agra, India: Agra Airport"),
         ("A2", "Oslo, Norway"),

@@ -14,6 +14,7 @@ D = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(10)]
 TABLES = list(daily.SILVER_TABLES.values()) + [daily.GOLD_TABLE]
 
 
+# Flights, carriers and aircraft below are made up for the tests.
 def _flight_rows(day, n, carrier="AA"):
     rows = []
     for i in range(n):

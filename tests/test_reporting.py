@@ -53,6 +53,7 @@ def test_latest_dimensions_match_sql(spark, request, folder):
 
 
 def test_renamed_carrier_takes_latest_name(spark):
+    # a carrier renamed between two made-up drops
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 8)
     carriers = spark.createDataFrame(
         [("AA", "Old Name", d1), ("AA", "New Name", d2), ("AA", "Old Name", d1)], schemas.CODES_RAW_DDL
