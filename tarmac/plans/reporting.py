@@ -10,7 +10,6 @@ their broadcast size check: the whole report is then one map-only stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators.dedupe import latest_per_key

@@ -11,7 +11,6 @@ load applied twice changes nothing, so the result does not depend on where the j
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
