@@ -218,32 +218,41 @@ def load_flights(
     return version, rows
 
 
-def _load_day_partition(df: DataFrame, path: str) -> None:
-    """Writes one load day as that day's partition of an accumulating table, replacing only that day."""
+def _load_day_partition(df: DataFrame, path: str) -> int:
+    """Writes load days as their partitions of an accumulating table, replacing only those days.
+
+    Column types are checked against the stored table first; returns the rows written.
+    """
     check_append_schema(df.schema, stored_schema(df.sparkSession, path))
-    write(df, path, mode="overwrite", partition_by=[LOAD], dynamic_partitions=True)
+    return observed_write(df, path, mode="overwrite", partition_by=[LOAD], dynamic_partitions=True)
 
 
 def load_planes(spark: SparkSession, layout: Layout, load_date) -> int | None:
-    """Appends the day's cleaned registry drop to silver planes (idempotent per day)."""
+    """Appends the day's cleaned registry drop to silver planes (idempotent per day).
+
+    Returns the rows written, or None when no drop landed that day.
+    """
     raw = read_bronze_day(spark, layout, "planes", load_date)
     if raw is None:
         return None
     path = layout.silver("planes")
-    _load_day_partition(cleaning.clean_planes(raw), path)
+    rows = _load_day_partition(cleaning.clean_planes(raw), path)
     _publish(spark, SILVER_TABLES["planes"], path)
-    return 1
+    return rows
 
 
 def load_carriers(spark: SparkSession, layout: Layout, load_date) -> int | None:
-    """Appends the day's unquoted carrier drop to silver carriers (idempotent per day)."""
+    """Appends the day's unquoted carrier drop to silver carriers (idempotent per day).
+
+    Returns the rows written, or None when no drop landed that day.
+    """
     raw = read_bronze_day(spark, layout, "carriers", load_date)
     if raw is None:
         return None
     path = layout.silver("carriers")
-    _load_day_partition(cleaning.clean_codes(raw), path)
+    rows = _load_day_partition(cleaning.clean_codes(raw), path)
     _publish(spark, SILVER_TABLES["carriers"], path)
-    return 1
+    return rows
 
 
 def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str, table: str, transform) -> int | None:
