@@ -31,10 +31,6 @@ def _fail_when(condition: Column, message: str) -> Column:
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(F.lit(True))
 
 
-def _prefixed(df: DataFrame, columns, prefix: str) -> dict[str, Column]:
-    return {c: df[c] if prefix == "" else F.col(f"{prefix}{c}") for c in columns}
-
-
 def validated_batch(batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Distinct rows of one batch, failing on a NULL key or on two different rows for one key."""
     rows = batch.select(*keys, *columns).distinct()

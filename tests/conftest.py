@@ -56,11 +56,6 @@ def duck_odd(odd):
     return duck_connection(odd)
 
 
-@pytest.fixture(scope="session")
-def duck_connection_0001(sf0001):
-    return duck_connection(sf0001)
-
-
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="tarmac-test-")

@@ -120,6 +120,13 @@ def test_history_laws(spark, sf001):
     assert sorted(spark_rows(city.scd2_city(replayed)), key=repr) == sorted(spark_rows(history), key=repr)
 
 
+def test_new_rows_are_keys_the_target_lacks(spark):
+    target = _loads(spark, [(1, "a", "AAA", "d", 5, D1), (2, "b", "AAA", "d", 6, D1)])
+    batch = _loads(spark, [(2, "b", "AAA", "d", 7, D2), (3, "c", "AAA", None, 8, D2), (3, "c", "AAA", None, 8, D2)])
+    got = sorted(r["id"] for r in changes.new_rows(batch, target, city.KEYS).collect())
+    assert got == [3, 3]
+
+
 def test_upsert_keeps_update_to_null(spark):
     target = spark.createDataFrame([(1, "a", "AAA", "d", 5, D1, D1)], schemas.CITY_BRONZE_DDL + ", created_on date, updated_on date")
     batch = _loads(spark, [(1, "a", "AAA", None, 5, D2), (2, "b", "BBB", "e", 6, D2)])
