@@ -49,6 +49,18 @@ def test_row_ids_unique_when_days_load_separately(spark, sf0001):
     assert stats["rows"] == stats["ids"]
 
 
+def test_row_id_fails_instead_of_repeating(spark):
+    from tarmac.functions import with_batch_row_id, with_load_row_id
+
+    late = spark.createDataFrame([(dt.date(2070, 1, 1),)], "dw_load_date date")
+    with pytest.raises(Exception, match="row id overflow"):
+        with_load_row_id(late).collect()
+    with pytest.raises(Exception, match="row id overflow"):
+        with_batch_row_id(spark.range(1), batch_id=1 << 20).collect()
+    ids = with_batch_row_id(spark.range(100).repartition(4), batch_id=3).select("stg_id").collect()
+    assert len({r[0] for r in ids}) == 100 and all(r[0] >> 43 == 3 for r in ids)
+
+
 def test_clock_edge_cases(spark):
     rows = [(v,) for v in (5, 45, 130, 754, 1343, 2400, 1275, 2500, -1, None, 2360)]
     df = spark.createDataFrame(rows, "v int").select(
