@@ -38,7 +38,13 @@ LOCAL_CONF = {
 
 
 def session(app: str = "tarmac", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with ``conf`` applied (the cluster settings by default, the local ones for a local master)."""
+    """A new session with ``conf`` applied (the cluster settings by default, the local ones for a local master).
+
+    An already active session is returned as it is: its settings belong to its owner.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)

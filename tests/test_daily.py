@@ -115,3 +115,15 @@ def test_catch_up_equals_day_by_day_runs(spark, sf0001, tmp_dir):
     replayed = _snapshot(spark)
     for name in TABLES:
         assert replayed[name] == expected[name], name
+
+
+def test_command_line_catch_up(spark, sf0001, tmp_dir, capsys):
+    from tarmac.__main__ import main
+
+    root = os.path.join(tmp_dir, "lake")
+    land(spark, sf0001, root)
+    assert main(["catch-up", "--root", root, "--through", D[4].isoformat()]) == 0
+    assert "flights" in capsys.readouterr().out
+    assert spark.table("gold.reporting").count() > 0
+    with pytest.raises(ValueError, match="unknown layer"):
+        main(["daily", "--root", root, "--date", D[5].isoformat(), "--layer", "publish"])
