@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import smallest_reachable
 from tarmac.llm.text_hash import SPACED, encoded, mix, sequence_hashes, word_hashes
+from tarmac.operators.lookup import broadcast_if_small
 from tarmac.sources.workspace import scratch_dir, shared_dir
 
 WORDS = 5
@@ -97,45 +98,45 @@ def _signer(common):
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = shingle_sets(batch["text"])
-        yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [s.view(np.int64) for s in sets]})
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets]})
+
+
+def _comparable(n, m):
+    """Whether sets of sizes n and m can be similar enough at all."""
+    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
 def _alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough."""
+    """The pairs (a, b) of documents that are similar enough."""
     sides = {
-        x: signed.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}"))
-        for x in ("a", "b")
+        x: signed.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in ("a", "b")
     }
     # Common members up to the end of the shorter list are all counted; beyond it at most the
     # rest of that document's set can be common.
     rest = F.greatest(F.col("n_a") - F.size("rare_a"), F.col("n_b") - F.size("rare_b"))
     enough = (100 + PERCENT) * (F.size(F.array_intersect("rare_a", "rare_b")) + rest) >= PERCENT * (F.col("n_a") + F.col("n_b"))
-    likely = pairs.join(sides["a"], "a").join(sides["b"], "b").where(enough).select("a", "b").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = signed.join(wanted, "set_id").select("doc_id", "set_id")
-    full = texts.join(holders, "doc_id").mapInPandas(_full_sets, "set_id long, shingles array<long>").checkpoint()
-    common = F.size(F.array_intersect("x", "y"))
+    likely = (
+        pairs.join(sides["a"], "a").join(sides["b"], "b").where(_comparable(F.col("n_a"), F.col("n_b")) & enough).select("a", "b").checkpoint()
+    )
+    wanted, _ = broadcast_if_small(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
+    full = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_full_sets, "doc_id long, shingles array<long>").checkpoint()
     return (
-        likely.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .withColumn("common", common)
+        likely.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+        .withColumn("common", F.size(F.array_intersect("x", "y")))
         .where(100 * F.col("common") >= PERCENT * (F.size("x") + F.size("y") - F.col("common")))
         .select("a", "b")
         .checkpoint()
     )
 
 
-def _comparable(n, m):
-    """Whether sets of sizes n and m can be similar enough at all."""
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
-
-
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Group of every document of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     doc_id reachable over links. Texts without words have no shingles and are in a group of
-    their own. Sets are told apart by 64-bit fingerprints.
+    their own. Rows with one doc_id are one document with several texts. Sets are told apart by 64-bit
+    fingerprints.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -144,26 +145,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "shingle-lists")
     texts.mapInPandas(_signer(common), "doc_id long, set_id long, n long, rare array<long>").write.parquet(path)
     documents = spark.read.parquet(path)
-    owner = documents.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-
-    postings = documents.where("n > 0").select(F.explode("rare").alias("shingle"), "set_id", "n")
-    member = F.struct("set_id", "n")
-    lists = postings.groupBy("shingle").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.set_id < high.set_id")
-    met = postings.join(lists, "shingle").distinct().checkpoint()
-    signed = (
-        documents.join(met.select("set_id").distinct(), "set_id", "left_semi")
-        .join(owner, ["set_id", "doc_id"], "left_semi")
-        .dropDuplicates(["set_id"])
-        .checkpoint()
-    )
+
+    # Copies are represented by the smallest doc_id that has their set.
+    owner = documents.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner")).checkpoint()
+    small_owner, _ = broadcast_if_small(owner)
+    owned = documents.join(small_owner, "set_id").where("doc_id = owner").select("doc_id", "n", "rare")
+    postings = owned.select(F.explode("rare").alias("shingle"), "doc_id")
+    lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    met = postings.join(lists, "shingle").checkpoint()
+    meeting, _ = broadcast_if_small(met.select("doc_id").distinct().checkpoint())
+    signed = owned.join(meeting, "doc_id", "left_semi").checkpoint()
 
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
     first = (
-        met.withColumn("other", F.explode(F.array("low", "high")))
-        .where((F.col("set_id") != F.col("other.set_id")) & _comparable(F.col("n"), F.col("other.n")))
-        .select(*pair("set_id", "other.set_id"))
+        met.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
+        .where("doc_id <> other")
+        .select(*pair("doc_id", "other"))
         .distinct()
         .checkpoint()
     )
@@ -171,32 +170,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     group = smallest_reachable(links)
 
     # Members of a list that are outside its largest group meet every member of other groups.
-    grouped = met.select("shingle", "set_id", "n").join(
-        group.select(F.col("vertex").alias("set_id"), "root"), "set_id", "left"
-    ).withColumn("root", F.coalesce("root", "set_id")).checkpoint()
+    grouped = (
+        met.select("shingle", "doc_id")
+        .join(signed.select("doc_id", "n"), "doc_id")
+        .join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+        .checkpoint()
+    )
     largest = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").select("shingle", F.col("most.root").alias("largest"))
     rest = grouped.join(largest, "shingle").where("root <> largest").select(
-        "shingle", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root")
+        "shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root")
     )
     second = (
         rest.join(grouped, "shingle")
         .where((F.col("root") != F.col("other_root")) & _comparable(F.col("n"), F.col("other_n")))
-        .select(*pair("set_id", "other"))
+        .select(*pair("doc_id", "other"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
         .checkpoint()
     )
-    links = links.unionByName(_alike(second, signed, texts))
-    group = smallest_reachable(links).select(F.col("vertex").alias("set_id"), "root")
-
-    # The smallest document of each group, then of each set, then of each document.
-    owned = owner.join(group, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = owned.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = owned.join(smallest, "root").select("set_id", "component_id")
-    return documents.join(named, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    # Copies stay linked to their owner, also where one doc_id has several texts.
+    copies = documents.join(small_owner, "set_id").where("doc_id <> owner").select(F.col("owner").alias("a"), F.col("doc_id").alias("b"))
+    group = smallest_reachable(links.unionByName(_alike(second, signed, texts)).unionByName(copies))
+    return documents.join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
 
 
