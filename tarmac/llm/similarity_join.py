@@ -78,7 +78,7 @@ def _set_id(shingles: np.ndarray) -> int:
 def _signer(common):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         often = common.value
-        for batch in batches:
+        for batch in (b.iloc[at : at + 1000] for b in batches for at in range(0, len(b), 1000)):
             ids, sizes, rare = [], [], []
             for s in shingle_sets(batch["text"]):
                 ids.append(_set_id(s) if len(s) else None)
@@ -89,16 +89,22 @@ def _signer(common):
                 merged = len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0
                 rare.append(s[:merged].view(np.int64))
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "set_id": pd.array(ids, dtype="Int64"), "n": sizes, "rare": rare}
+                {"doc_id": batch["doc_id"].array, "set_id": pd.array(ids, dtype="Int64"), "n": sizes, "rare": rare}
             )
 
     return sign
 
 
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _similar_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Probes one document's whole set for the other's."""
     for batch in batches:
-        sets = shingle_sets(batch["text"])
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.view(np.int64) for s in sets]})
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            alike = []
+            for x, y in zip(shingle_sets(part["text_a"]), shingle_sets(part["text_b"])):
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                alike.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+            yield part.loc[alike, ["a", "b"]]
 
 
 def _comparable(n, m):
@@ -119,13 +125,11 @@ def _alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
         pairs.join(sides["a"], "a").join(sides["b"], "b").where(_comparable(F.col("n_a"), F.col("n_b")) & enough).select("a", "b").checkpoint()
     )
     wanted, _ = broadcast_if_small(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
-    full = texts.join(wanted, "doc_id", "left_semi").mapInPandas(_full_sets, "doc_id long, shingles array<long>").checkpoint()
+    held = texts.join(wanted, "doc_id", "left_semi")
     return (
-        likely.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        .withColumn("common", F.size(F.array_intersect("x", "y")))
-        .where(100 * F.col("common") >= PERCENT * (F.size("x") + F.size("y") - F.col("common")))
-        .select("a", "b")
+        likely.join(held.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(held.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInPandas(_similar_texts, "a long, b long")
         .checkpoint()
     )
 
@@ -159,15 +163,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    first = (
-        met.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
-        .where("doc_id <> other")
-        .select(*pair("doc_id", "other"))
-        .distinct()
-        .checkpoint()
-    )
-    links = _alike(first, signed, texts)
-    group = smallest_reachable(links)
+    # Two members of each list, one after the other, are compared with those not yet in their group.
+    tested = links = None
+    group = signed.select(F.col("doc_id").alias("vertex"), F.col("doc_id").alias("root")).distinct()
+    for centre in ("low", "high"):
+        pairs = met.select("doc_id", F.col(centre).alias("other")).where("doc_id <> other").select(*pair("doc_id", "other")).distinct()
+        for end in ("a", "b"):
+            pairs = pairs.join(group.select(F.col("vertex").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        pairs = pairs.where(apart).select("a", "b").checkpoint()
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        found = _alike(pairs, signed, texts)
+        links = found if links is None else links.unionByName(found)
+        group = smallest_reachable(links)
 
     # Members of a list that are outside its largest group meet every member of other groups.
     grouped = (
@@ -188,7 +196,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .where((F.col("root") != F.col("other_root")) & _comparable(F.col("n"), F.col("other_n")))
         .select(*pair("doc_id", "other"))
         .distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(tested, ["a", "b"], "left_anti")
         .checkpoint()
     )
     # Copies stay linked to their owner, also where one doc_id has several texts.
