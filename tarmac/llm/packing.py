@@ -84,10 +84,13 @@ class WordTokenizer:
         split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = {w for words in split for w in words if w not in self.known}
+        words = set().union(*split)
+        new = words - self.known.keys()
         if new:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        # The words of these texts alone fit the processor's cache.
+        ids = {w: self.known[w] for w in words}
+        return [b"".join(map(ids.__getitem__, own)) for own in split]
 
 
 def _pieces(definition):
