@@ -112,17 +112,25 @@ def _comparable(n, m):
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
-def _alike(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents that are similar enough."""
-    sides = {
-        x: signed.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}")) for x in ("a", "b")
-    }
-    # Common members up to the end of the shorter list are all counted; beyond it at most the
-    # rest of that document's set can be common.
-    rest = F.greatest(F.col("n_a") - F.size("rare_a"), F.col("n_b") - F.size("rare_b"))
-    enough = (100 + PERCENT) * (F.size(F.array_intersect("rare_a", "rare_b")) + rest) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+def _alike(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents that are similar enough.
+
+    ``pairs`` says how many of the merged lists both are in (``common``), ``sizes`` how many shingles each has.
+    """
+
+    def probed(n):  # members of a document's set whose lists are not merged
+        return F.ceil(PERCENT * n / 100) - 1
+
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    # Beyond the merged lists, at most one document's other members can be common.
+    enough = (100 + PERCENT) * (F.col("common") + F.greatest(probed(n_a), probed(n_b))) >= PERCENT * (n_a + n_b)
     likely = (
-        pairs.join(sides["a"], "a").join(sides["b"], "b").where(_comparable(F.col("n_a"), F.col("n_b")) & enough).select("a", "b").checkpoint()
+        pairs.join(sizes.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(sizes.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b")), "b")
+        .where(_comparable(n_a, n_b) & enough)
+        .select("a", "b")
+        .distinct()
+        .checkpoint()
     )
     wanted, _ = broadcast_if_small(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
     held = texts.join(wanted, "doc_id", "left_semi")
@@ -154,33 +162,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     owner = documents.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner")).checkpoint()
     small_owner, _ = broadcast_if_small(owner)
     owned = documents.join(small_owner, "set_id").where("doc_id = owner").select("doc_id", "n", "rare")
+    sizes = owned.select("doc_id", "n").distinct().checkpoint()
     postings = owned.select(F.explode("rare").alias("shingle"), "doc_id")
     lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     met = postings.join(lists, "shingle").checkpoint()
-    meeting, _ = broadcast_if_small(met.select("doc_id").distinct().checkpoint())
-    signed = owned.join(meeting, "doc_id", "left_semi").checkpoint()
 
     def pair(x, y):
         return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
-    # Two members of each list, one after the other, are compared with those not yet in their group.
-    tested = links = None
-    group = signed.select(F.col("doc_id").alias("vertex"), F.col("doc_id").alias("root")).distinct()
+    # Most members of a list of alike documents resemble its first or last one. Linking these first
+    # leaves few to compare with each other.
+    links = None
+    group = sizes.select(F.col("doc_id").alias("vertex"), F.col("doc_id").alias("root")).distinct()
     for centre in ("low", "high"):
-        pairs = met.select("doc_id", F.col(centre).alias("other")).where("doc_id <> other").select(*pair("doc_id", "other")).distinct()
+        pairs = met.where(F.col("doc_id") != F.col(centre)).groupBy(*pair("doc_id", centre)).agg(F.count(F.lit(1)).alias("common"))
         for end in ("a", "b"):
             pairs = pairs.join(group.select(F.col("vertex").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
         apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
-        pairs = pairs.where(apart).select("a", "b").checkpoint()
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = _alike(pairs, signed, texts)
+        found = _alike(pairs.where(apart).select("a", "b", "common"), sizes, texts)
         links = found if links is None else links.unionByName(found)
         group = smallest_reachable(links)
 
-    # Members of a list that are outside its largest group meet every member of other groups.
+    # Members of a list that are outside its largest group meet every member of other groups, so
+    # that all lists which two documents of different groups share are counted.
     grouped = (
         met.select("shingle", "doc_id")
-        .join(signed.select("doc_id", "n"), "doc_id")
         .join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
         .checkpoint()
@@ -189,19 +195,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").select("shingle", F.col("most.root").alias("largest"))
     rest = grouped.join(largest, "shingle").where("root <> largest").select(
-        "shingle", F.col("doc_id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root")
+        "shingle", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), "largest"
     )
-    second = (
+    # Two members outside the largest group meet twice; one of these meetings counts.
+    once = (F.col("root") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
+    left = (
         rest.join(grouped, "shingle")
-        .where((F.col("root") != F.col("other_root")) & _comparable(F.col("n"), F.col("other_n")))
-        .select(*pair("doc_id", "other"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-        .checkpoint()
+        .where((F.col("root") != F.col("other_root")) & once)
+        .groupBy(*pair("doc_id", "other"))
+        .agg(F.count(F.lit(1)).alias("common"))
     )
     # Copies stay linked to their owner, also where one doc_id has several texts.
     copies = documents.join(small_owner, "set_id").where("doc_id <> owner").select(F.col("owner").alias("a"), F.col("doc_id").alias("b"))
-    group = smallest_reachable(links.unionByName(_alike(second, signed, texts)).unionByName(copies))
+    group = smallest_reachable(links.unionByName(_alike(left, sizes, texts)).unionByName(copies))
     return documents.join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
