@@ -85,7 +85,7 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         words = set().union(*split)
-        new = words - self.known.keys()
+        new = {w for w in words if w not in self.known}
         if new:
             self._learn(new)
         # The words of these texts alone fit the processor's cache.
