@@ -49,9 +49,13 @@ def shingle_sets(texts) -> list[np.ndarray]:
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingles that several documents of a batch hold, with the number of these documents."""
     for batch in batches:
-        sets = shingle_sets(batch["text"])
-        shingles, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-        yield pd.DataFrame({"shingle": shingles[n > 1].view(np.int64), "n": n[n > 1]})
+        parts = [np.concatenate(shingle_sets(batch["text"].iloc[at : at + 1000])) for at in range(0, len(batch), 1000)]
+        shingles = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+        del parts
+        shingles.sort()
+        first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1]))) if len(shingles) else np.zeros(0, int)
+        n = np.diff(first, append=len(shingles))
+        yield pd.DataFrame({"shingle": shingles[first[n > 1]].view(np.int64), "n": n[n > 1]})
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
