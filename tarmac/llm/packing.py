@@ -10,6 +10,7 @@ patterns' places.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -31,6 +32,9 @@ REMEMBERED = 1 << 20
 # Pieces that one task ranks.
 RANKED = 100_000
 
+# Letters and then ASCII marks, which tokenizers split between the two. An apostrophe can belong to letters.
+_MARKED = re.compile(rb"([a-z\x80-\xFF]+)([!-&(-/:-@\[-`{-~]+)")
+
 
 class WordTokenizer:
     """Token ids of texts, for tokenizers that drop white space and so treat words independently.
@@ -46,7 +50,6 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.marks = {mark: self._alone(mark) for mark in ".,;:!?"}
         self.known: dict[bytes, bytes] = {}
 
     def _alone(self, text: str) -> bytes:
@@ -55,15 +58,15 @@ class WordTokenizer:
     def _learn(self, new: set[bytes]) -> None:
         plain, marked = set(), []
         for word in new:
-            text = word.decode()
-            if text.isalpha():
-                plain.add(word)
-            elif text[-1] in self.marks and text[:-1].isalpha():
-                marked.append(word)
-                if word[:-1] not in self.known:
-                    plain.add(word[:-1])
-            else:
-                self.known[word] = self._alone(text)
+            parts = _MARKED.fullmatch(word)
+            letters = parts[1] if parts else word
+            if not letters.decode().isalpha():
+                self.known[word] = self._alone(word.decode())
+                continue
+            if parts:
+                marked.append((word, letters, parts[2]))
+            if letters not in self.known:
+                plain.add(letters)
         if plain:
             words = list(plain)
             ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
@@ -76,8 +79,10 @@ class WordTokenizer:
             else:  # a letter whose normal form is not a letter splits its word
                 for word in words:
                     self.known[word] = self._alone(word.decode())
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.marks[chr(word[-1])]
+        for word, letters, marks in marked:
+            if marks not in self.known:
+                self.known[marks] = self._alone(marks.decode())
+            self.known[word] = self.known[letters] + self.known[marks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
