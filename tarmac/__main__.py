@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--root", required=True, help="storage root holding bronze/, silver/, gold/ and audit/")
     one.add_argument("--date", required=True, type=dt.date.fromisoformat, help="load day, YYYY-MM-DD")
     one.add_argument("--layer", default="all", help="env_setup, cleaning, dq_checks, transform or all")
+    one.add_argument("--incremental-gold", action="store_true", help="keep the other load days in the gold table")
     one.add_argument("--master", default=None)
     many = commands.add_parser("catch-up", help="load every landed day not loaded yet, in one pass per dataset")
     many.add_argument("--root", required=True)
@@ -29,10 +30,13 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = session("tarmac-" + args.command, args.master)
     if args.command == "daily":
-        result = daily.daily_load(spark, args.root, args.date, args.layer)
+        result = daily.daily_load(spark, args.root, args.date, args.layer, incremental_gold=args.incremental_gold)
         print(result)
     else:
-        daily.catch_up(spark, args.root, args.through).orderBy("table_name", "version").show(200, truncate=False)
+        audit = daily.catch_up(spark, args.root, args.through).orderBy("table_name", "version")
+        print(*audit.columns, sep="\t")
+        for row in audit.toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 

@@ -9,13 +9,13 @@ one iteration, not the whole loop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.sources.workspace import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -53,7 +53,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex of an undirected graph: the smallest vertex connected to it.
 
     ``edges`` has string columns ``src`` and ``dst``. Uses alternating large-star and
@@ -64,14 +64,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     links = _checkpointed(edges.select("src", "dst").distinct())
     vertices = links.select(F.col("src").alias("vertex")).unionByName(links.select(F.col("dst").alias("vertex"))).distinct()
     current = links.where(F.col("src") != F.col("dst"))
-    for _ in range(max_rounds):
+    while True:
         nxt = _checkpointed(_small_star(_large_star(current)))
         if _same_edges(nxt, current):
             current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     both = _undirected(current)
     labels = both.groupBy(F.col("u").alias("vertex")).agg(F.least(F.min("v"), F.col("vertex")).alias("component"))
     labelled = vertices.join(labels, "vertex", "left").select(
@@ -81,7 +79,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     return labelled.join(sizes, "component").select("vertex", "component", "size")
 
 
-def bfs_hops(edges: DataFrame, source: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """Least number of directed edges from ``source`` to every vertex it reaches (``vertex``, ``hops``).
 
     Breadth-first: each round joins the current frontier with the edge list and keeps the
@@ -91,11 +89,10 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = MAX_ROUNDS) -> Dat
     links = _checkpointed(edges.select("src", "dst").distinct())
     reached = spark.createDataFrame([(source, 0)], "vertex string, hops int")
     frontier = reached.select("vertex")
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = frontier.join(links, frontier["vertex"] == links["src"]).select(F.col("dst").alias("vertex")).distinct()
         fresh = _checkpointed(step.join(reached, "vertex", "left_anti"))
         if fresh.isEmpty():
             return reached
         reached = _checkpointed(reached.unionByName(fresh.withColumn("hops", F.lit(level))))
         frontier = fresh
-    raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")

@@ -4,12 +4,11 @@ A table's commit history (one row per commit: table, version, timestamp, operati
 metrics) is tiny next to the data it describes, so every check here is a window or an
 aggregation over it partitioned by table. The volume gate needs the previous *accepted*
 load, which depends on every earlier decision; that recurrence runs per table with
-``applyInPandas`` over the per-load counts (one row per load, never the data itself).
+a built-in aggregate over the per-load counts (one entry per load, never the data itself).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,9 +127,6 @@ def history_write_gaps(history: DataFrame, operations=(WRITE, MERGE)) -> DataFra
     return paired.where(F.col("to_version").isNotNull())
 
 
-GATE_SCHEMA = "row_count long, previous_count long, change_pct double, status string"
-
-
 def judge_load(
     baseline: int | None,
     current: int | None,
@@ -152,36 +148,6 @@ def judge_load(
     return pct <= max_growth_pct and (max_drop_pct is None or pct >= -max_drop_pct), pct
 
 
-def _gate_one_table(
-    keys: list[str],
-    order_col: str,
-    count_col: str,
-    max_growth_pct: float,
-    max_drop_pct: float | None,
-    start_baseline: int | None = None,
-):
-    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col).reset_index(drop=True)
-        baseline = start_baseline
-        previous, pcts, statuses = [], [], []
-        for count in pdf[count_col]:
-            current = None if pd.isna(count) else int(count)
-            ok, pct = judge_load(baseline, current, max_growth_pct, max_drop_pct)
-            previous.append(baseline)
-            pcts.append(pct)
-            statuses.append(ACCEPTED if ok else REJECTED)
-            if ok:
-                baseline = current
-        out = pdf[keys + [order_col]].copy()
-        out["row_count"] = pdf[count_col].astype("Int64")
-        out["previous_count"] = pd.array(previous, dtype="Int64")
-        out["change_pct"] = pd.array(pcts, dtype="Float64")
-        out["status"] = statuses
-        return out
-
-    return judge
-
-
 def gate_loads(
     counts: DataFrame,
     keys: list[str],
@@ -195,14 +161,36 @@ def gate_loads(
 
     ``previous_count`` is the latest earlier accepted count (``start_baseline`` before the
     first load, NULL by default); ``change_pct`` follows ``change_pct``. A rejected load never
-    becomes a baseline. Each table (``keys``) is judged in one pandas group holding its
-    per-load counts only, one row per load, never the loaded rows.
+    becomes a baseline. Each table's (``keys``) per-load counts, one small entry per load, are
+    folded in order of ``order_col`` by a built-in aggregate; the loaded rows take no part.
     """
-    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.select(*keys, order_col).schema.fields)
-    schema = f"{key_fields}, {GATE_SCHEMA}"
-    return counts.select(*keys, order_col, count_col).groupBy(*keys).applyInPandas(
-        _gate_one_table(keys, order_col, count_col, max_growth_pct, max_drop_pct, start_baseline), schema
+    fields = {f.name: f.dataType.simpleString() for f in counts.select(order_col).schema.fields}
+    verdict = f"`{order_col}`:{fields[order_col]},row_count:bigint,previous_count:bigint,change_pct:double,status:string"
+
+    def judge(state, load):
+        baseline, count = state["baseline"], load["row_count"]
+        pct = F.when(baseline != 0, (count - baseline) * F.lit(100.0) / baseline)
+        fits = pct <= max_growth_pct
+        if max_drop_pct is not None:
+            fits = fits & (pct >= -max_drop_pct)
+        passed = F.when(baseline.isNull(), True).when(count.isNull(), False).when(baseline == 0, count == 0).otherwise(fits)
+        row = F.struct(
+            load[order_col].alias(order_col),
+            count.alias("row_count"),
+            baseline.alias("previous_count"),
+            pct.alias("change_pct"),
+            F.when(passed, ACCEPTED).otherwise(REJECTED).alias("status"),
+        )
+        return F.struct(
+            F.when(passed, count).otherwise(baseline).alias("baseline"), F.concat(state["verdicts"], F.array(row)).alias("verdicts")
+        )
+
+    start = F.struct(
+        F.lit(start_baseline).cast("bigint").alias("baseline"), F.array().cast(f"array<struct<{verdict}>>").alias("verdicts")
     )
+    loads = F.array_sort(F.collect_list(F.struct(order_col, F.col(count_col).cast("bigint").alias("row_count"))))
+    judged = counts.groupBy(*keys).agg(loads.alias("loads")).select(*keys, F.aggregate("loads", start, judge)["verdicts"].alias("verdicts"))
+    return judged.select(*keys, F.inline("verdicts"))
 
 
 def enforce(verdicts: DataFrame, status_col: str = "status", pct_col: str = "change_pct") -> None:

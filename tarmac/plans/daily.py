@@ -36,7 +36,7 @@ from tarmac.operators import changes, quality
 from tarmac.plans import cleaning, reporting
 from tarmac.sources import catalog
 from tarmac.sources.readers import read
-from tarmac.sources.workspace import path_exists
+from tarmac.sources.workspace import folder_names, path_exists
 from tarmac.sources.writers import (
     append_audit,
     append_audit_rows,
@@ -90,6 +90,7 @@ SILVER_TABLES = {
 }
 CITY_CHANGES_TABLE = "silver.city_changes"
 GOLD_TABLE = "gold.reporting"
+DROPS_DDL = "dataset string, dw_load_date date"
 CITY_HISTORY_DDL = schemas.CITY_BRONZE_DDL + ", is_active int, dw_load_date date"
 
 
@@ -117,6 +118,11 @@ class Layout:
     def audit(self) -> str:
         return f"{self.root.rstrip('/')}/audit/loads"
 
+    @property
+    def drops(self) -> str:
+        """Which load days of each dataset have been loaded."""
+        return f"{self.root.rstrip('/')}/audit/drops"
+
     def fresh(self, table: str, load_date: dt.date) -> str:
         """A new, unique folder for one write of a table that is replaced on every load."""
         return f"{self.silver(table)}/{load_date.isoformat()}-{uuid.uuid4().hex[:12]}"
@@ -146,11 +152,34 @@ def read_bronze_all(spark: SparkSession, layout: Layout, dataset: str) -> DataFr
     return df.withColumn(LOAD, F.col(LOAD).cast("date"))
 
 
-def _latest_audit(spark: SparkSession, layout: Layout, table: str, operations) -> dict | None:
+def landed_days(spark: SparkSession, layout: Layout, dataset: str) -> set[dt.date]:
+    """Load days that have a drop of ``dataset``, from the folder names alone."""
+    names = folder_names(spark, layout.bronze(dataset))
+    return {dt.date.fromisoformat(n.partition("=")[2]) for n in names if n.startswith(f"{LOAD}=")}
+
+
+def loaded_days(spark: SparkSession, layout: Layout, dataset: str) -> set[dt.date]:
+    """Load days of ``dataset`` on record as loaded."""
+    if not path_exists(spark, layout.drops):
+        return set()
+    rows = read(spark, layout.drops, "parquet", DROPS_DDL).where(F.col("dataset") == dataset)
+    return {r[0] for r in rows.select(LOAD).distinct().collect()}
+
+
+def _record(spark: SparkSession, layout: Layout, dataset: str, days) -> None:
+    """Puts load days on record after their tables were written. Until then a restart loads them again."""
+    rows = spark.createDataFrame([(dataset, day) for day in sorted(days)], DROPS_DDL)
+    write(rows.coalesce(1), layout.drops, mode="append")
+
+
+def _latest_audit(spark: SparkSession, layout: Layout, table: str, operations, before: dt.date | None = None) -> dict | None:
+    """The last audited write of a table, or of the latest load day before ``before``."""
+    order = [F.col("version").desc()] if before is None else [F.col(LOAD).desc(), F.col("version").desc()]
     rows = (
         read_audit(spark, layout.audit)
         .where((F.col("table_name") == table) & F.col("operation").isin(*operations))
-        .orderBy(F.col("version").desc())
+        .where(F.lit(True) if before is None else F.col(LOAD) < F.lit(before))
+        .orderBy(*order)
         .limit(1)
         .collect()
     )
@@ -186,7 +215,7 @@ def load_flights(
     """Cleans one day of flights into a fresh folder, gates it, audits it and publishes it.
 
     The row count is observed during the write. An empty batch is refused; a load that grew
-    more than ``max_growth_pct`` over the previous accepted load is audited ``REJECTED`` and
+    more than ``max_growth_pct`` over the latest accepted load of an earlier day is audited ``REJECTED`` and
     raises ``VolumeCheckError`` naming the percentage. Only then is ``silver.flights`` re-pointed
     at the new folder, so a rejected load never replaces the published table.
     A caller that is the only writer may pass the next ``version`` to skip reading the audit.
@@ -202,7 +231,7 @@ def load_flights(
     if version is None:
         version = _next_version(spark, layout, "flights")
     if gate:
-        accepted = _latest_audit(spark, layout, "flights", (quality.WRITE,))
+        accepted = _latest_audit(spark, layout, "flights", (quality.WRITE,), before=day)
         baseline = None if accepted is None else accepted["row_count"]
         ok, pct = quality.judge_load(baseline, rows, max_growth_pct)
         if not ok:
@@ -238,6 +267,7 @@ def load_planes(spark: SparkSession, layout: Layout, load_date) -> int | None:
     path = layout.silver("planes")
     rows = _load_day_partition(cleaning.clean_planes(raw), path)
     _publish(spark, SILVER_TABLES["planes"], path)
+    _record(spark, layout, "planes", [_day(load_date)])
     return rows
 
 
@@ -252,17 +282,22 @@ def load_carriers(spark: SparkSession, layout: Layout, load_date) -> int | None:
     path = layout.silver("carriers")
     rows = _load_day_partition(cleaning.clean_codes(raw), path)
     _publish(spark, SILVER_TABLES["carriers"], path)
+    _record(spark, layout, "carriers", [_day(load_date)])
     return rows
 
 
 def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str, table: str, transform) -> int | None:
     """Replaces a lookup that each drop replaces whole (airports, cancellation reasons).
 
-    A day without a drop leaves the table as it is rather than emptying it.
+    A day without a drop leaves the table as it is rather than emptying it, and so does a drop older
+    than one already loaded.
     """
     raw = read_bronze_day(spark, layout, dataset, load_date)
     if raw is None:
         return None
+    if any(day > _day(load_date) for day in loaded_days(spark, layout, dataset)):
+        _record(spark, layout, dataset, [_day(load_date)])
+        return None
     path = layout.fresh(table, _day(load_date))
     rows = observed_write(transform(raw), path, mode="overwrite", partition_by=[LOAD])
     if rows == 0:
@@ -270,6 +305,7 @@ def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str,
     version = _next_version(spark, layout, table)
     append_audit(spark, layout.audit, table, version, quality.WRITE, _day(load_date), rows, path)
     _publish(spark, SILVER_TABLES[table], path)
+    _record(spark, layout, dataset, [_day(load_date)])
     return rows
 
 
@@ -283,6 +319,19 @@ def load_airlines(spark: SparkSession, layout: Layout, load_date) -> int | None:
     version = _next_version(spark, layout, "airlines")
     append_audit(spark, layout.audit, "airlines", version, quality.WRITE, _day(load_date), rows, path)
     _publish(spark, SILVER_TABLES["airlines"], path)
+    _record(spark, layout, "airline_feed", [_day(load_date)])
+    return rows
+
+
+def rebuild_city(spark: SparkSession, layout: Layout, days: set[dt.date]) -> int:
+    """Builds the type-2 history that the landed loads of ``days`` leave in date order, in one shuffle."""
+    loads = read_bronze_all(spark, layout, "cities").where(F.col(LOAD).isin(*sorted(days)))
+    history = changes.scd2_history(loads, [schemas.CITY_KEY], schemas.CITY_TRACKED)
+    path = layout.fresh("city", max(days))
+    rows = observed_write(history, path, mode="overwrite", partition_by=[LOAD])
+    version = _next_version(spark, layout, "city")
+    append_audit(spark, layout.audit, "city", version, quality.MERGE, max(days), rows, path)
+    _publish(spark, SILVER_TABLES["city"], path)
     return rows
 
 
@@ -292,12 +341,18 @@ def load_city(spark: SparkSession, layout: Layout, load_date) -> int | None:
     The batch is validated, compared with the active rows, and its change set (new and changed
     cities) is staged as ``silver.city_changes``. The staged set is merged into the history
     (matched active rows retired, change rows inserted active) and written, partitioned by load
-    day, to a fresh folder that is then published as ``silver.city``.
+    day, to a fresh folder that is then published as ``silver.city``. A load that is late or comes again
+    cannot be merged on top of later ones: the history is then rebuilt from all loads in date order.
     """
     batch = read_bronze_day(spark, layout, "cities", load_date)
     if batch is None:
         return None
     day = _day(load_date)
+    loaded = loaded_days(spark, layout, "cities")
+    if any(other >= day for other in loaded):
+        rows = rebuild_city(spark, layout, loaded | {day})
+        _record(spark, layout, "cities", [day])
+        return rows
     stored = current_path(spark, layout, "city")
     if stored is None:
         history = spark.createDataFrame([], CITY_HISTORY_DDL)
@@ -314,6 +369,7 @@ def load_city(spark: SparkSession, layout: Layout, load_date) -> int | None:
     version = _next_version(spark, layout, "city")
     append_audit(spark, layout.audit, "city", version, quality.MERGE, day, rows, path)
     _publish(spark, SILVER_TABLES["city"], path)
+    _record(spark, layout, "cities", [day])
     return rows
 
 
@@ -336,17 +392,11 @@ def run_cleaning(spark: SparkSession, layout: Layout, load_date, max_growth_pct:
 
 
 def run_dq_checks(spark: SparkSession, layout: Layout, max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT) -> None:
-    """Re-checks the latest accepted flights load against the accepted load before it."""
-    accepted = (
-        read_audit(spark, layout.audit)
-        .where((F.col("table_name") == "flights") & (F.col("operation") == quality.WRITE))
-        .orderBy(F.col("version").desc())
-        .limit(2)
-        .collect()
-    )
-    if len(accepted) < 2:
+    """Re-checks the latest accepted flights load against the accepted load of an earlier day."""
+    latest = _latest_audit(spark, layout, "flights", (quality.WRITE,))
+    previous = None if latest is None else _latest_audit(spark, layout, "flights", (quality.WRITE,), before=latest[LOAD])
+    if previous is None:
         return
-    latest, previous = accepted[0], accepted[1]
     ok, pct = quality.judge_load(previous["row_count"], latest["row_count"], max_growth_pct)
     if not ok:
         shown = "growth from zero rows" if pct is None else f"{pct:.2f}%"
@@ -444,18 +494,9 @@ def daily_load(
     return result
 
 
-def _pending(df: DataFrame | None, after: dt.date | None, through: dt.date | None) -> DataFrame | None:
-    if df is None:
-        return None
-    if after is not None:
-        df = df.where(F.col(LOAD) > F.lit(after))
-    if through is not None:
-        df = df.where(F.col(LOAD) <= F.lit(through))
-    return df
-
-
-def _last_day(df: DataFrame) -> dt.date | None:
-    return df.agg(F.max(LOAD)).first()[0]
+def _days(df: DataFrame | None, days) -> DataFrame | None:
+    """The rows of ``days``; None without any."""
+    return df.where(F.col(LOAD).isin(*sorted(days))) if df is not None and days else None
 
 
 def catch_up(
@@ -464,97 +505,92 @@ def catch_up(
     through=None,
     max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT,
 ) -> DataFrame:
-    """Loads every landed day not loaded yet (up to ``through``), one pass per dataset.
+    """Loads every landed drop not on record yet (up to ``through``), one pass per dataset.
 
-    Leaves the tables as running ``daily_load`` for each pending day in date order would,
-    with a scheduler that moves on to the next day after a rejected flights load:
+    Late drops count too. The tables end as if ``daily_load`` had run for all drops in date order, with a
+    scheduler that moves on to the next day after a rejected flights load:
 
     - planes and carriers get every pending day's partition in one write;
-    - airport and cancellation end as their last pending drop;
-    - flights are counted per day in one aggregation, judged in order by the volume gate
-      (starting from the last accepted load), and the last accepted day is published;
-      every judged day gets its audit row, ``REJECTED`` ones included;
-    - the city history is built from all pending loads in one shuffle when the table is new,
-      or load by load on top of an existing history;
+    - airport and cancellation end as their latest drop;
+    - flights of pending days are counted in one aggregation. All days are judged again in order, since
+      a late day can change the verdict on later ones; days with a new verdict get an audit row, and
+      the latest accepted day is published;
+    - the city history is built from all loads in one shuffle;
     - airlines and gold are rebuilt once.
 
-    Returns the load-audit table.
+    A dataset's days are put on record after its table is published, so a run that stops anywhere is
+    completed by the next. Returns the load-audit table.
     """
     layout = Layout(root)
     setup_environment(spark, layout)
-    until = None if through is None else _day(through)
-    audit = read_audit(spark, layout.audit).where(F.col("table_name") == "flights")
-    done = audit.agg(F.max(LOAD)).first()[0]
+    until = dt.date.max if through is None else _day(through)
 
-    for dataset, table, transform in (("planes", "planes", cleaning.clean_planes), ("carriers", "carriers", cleaning.clean_codes)):
-        rows = _pending(read_bronze_all(spark, layout, dataset), done, until)
+    def pending(dataset: str) -> set[dt.date]:
+        return {d for d in landed_days(spark, layout, dataset) - loaded_days(spark, layout, dataset) if d <= until}
+
+    for dataset, transform in (("planes", cleaning.clean_planes), ("carriers", cleaning.clean_codes)):
+        days = pending(dataset)
+        rows = _days(read_bronze_all(spark, layout, dataset), days)
         if rows is not None:
-            _load_day_partition(transform(rows), layout.silver(table))
-            _publish(spark, SILVER_TABLES[table], layout.silver(table))
+            _load_day_partition(transform(rows), layout.silver(dataset))
+            _publish(spark, SILVER_TABLES[dataset], layout.silver(dataset))
+            _record(spark, layout, dataset, days)
 
     for dataset, table, transform in (
         ("airports", "airport", cleaning.clean_airports),
         ("cancellations", "cancellation", cleaning.clean_codes),
     ):
-        rows = _pending(read_bronze_all(spark, layout, dataset), done, until)
-        last = None if rows is None else _last_day(rows)
-        if last is not None:
-            load_snapshot(spark, layout, last, dataset, table, transform)
-
-    feed = _pending(read_bronze_all(spark, layout, "airline_feed"), done, until)
-    last_feed = None if feed is None else _last_day(feed)
-    if last_feed is not None:
-        load_airlines(spark, layout, last_feed)
-
-    cities = _pending(read_bronze_all(spark, layout, "cities"), done, until)
-    if cities is not None:
-        if current_path(spark, layout, "city") is None:
-            last_city = _last_day(cities)
-            if last_city is not None:
-                history = changes.scd2_history(cities, [schemas.CITY_KEY], schemas.CITY_TRACKED)
-                path = layout.fresh("city", last_city)
-                rows = observed_write(history, path, mode="overwrite", partition_by=[LOAD])
-                version = _next_version(spark, layout, "city")
-                append_audit(spark, layout.audit, "city", version, quality.MERGE, last_city, rows, path)
-                _publish(spark, SILVER_TABLES["city"], path)
-        else:
-            days = [r[0] for r in cities.select(LOAD).distinct().orderBy(LOAD).collect()]
-            for day in days:
-                load_city(spark, layout, day)
-
-    flights = _pending(read_bronze_all(spark, layout, "flights"), done, until)
+        days = pending(dataset)
+        if days:
+            load_snapshot(spark, layout, max(days), dataset, table, transform)
+            _record(spark, layout, dataset, days)
+
+    days = pending("airline_feed")
+    if days:
+        load_airlines(spark, layout, max(days))
+        _record(spark, layout, "airline_feed", days)
+
+    days = pending("cities")
+    if days:
+        rebuild_city(spark, layout, loaded_days(spark, layout, "cities") | days)
+        _record(spark, layout, "cities", days)
+
+    audited = (
+        read_audit(spark, layout.audit)
+        .where("table_name = 'flights'")
+        .groupBy(LOAD)
+        .agg(F.max_by(F.struct("row_count", "operation"), "version").alias("last"))
+        .select(LOAD, "last.row_count", "last.operation")
+        .collect()
+    )
+    known = {r[LOAD]: r["operation"] for r in audited}
+    days = {d for d in landed_days(spark, layout, "flights") - known.keys() if d <= until}
+    flights = _days(read_bronze_all(spark, layout, "flights"), days)
     if flights is not None:
-        accepted = _latest_audit(spark, layout, "flights", (quality.WRITE,))
-        baseline = None if accepted is None else accepted["row_count"]
-        counts = flights.groupBy(LOAD).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit("flights"))
-        verdicts = (
-            quality.gate_loads(counts, ["table_name"], LOAD, "row_count", max_growth_pct, start_baseline=baseline)
-            .orderBy(LOAD)
-            .collect()
-        )
-        passed = [v for v in verdicts if v["status"] == quality.ACCEPTED]
+        counts = flights.groupBy(LOAD).agg(F.count(F.lit(1)).alias("row_count"))
+        before = spark.createDataFrame([(r[LOAD], r["row_count"]) for r in audited], f"{LOAD} date, row_count long")
+        both = counts.unionByName(before).withColumn("table_name", F.lit("flights"))
+        verdicts = quality.gate_loads(both, ["table_name"], LOAD, "row_count", max_growth_pct).orderBy(LOAD).collect()
+        operations = {v[LOAD]: quality.WRITE if v["status"] == quality.ACCEPTED else quality.REJECTED for v in verdicts}
+        changed = [v for v in verdicts if known.get(v[LOAD]) != operations[v[LOAD]]]
+        last = max((day for day, operation in operations.items() if operation == quality.WRITE), default=None)
         path = None
-        if passed:
-            last = passed[-1][LOAD]
+        if last is not None and any(v[LOAD] == last for v in changed):
             path = layout.fresh("flights", last)
             write(
-                cleaning.clean_flights(flights.where(F.col(LOAD) == F.lit(last))),
+                cleaning.clean_flights(read_bronze_day(spark, layout, "flights", last)),
                 path,
                 mode="overwrite",
                 partition_by=[LOAD],
                 schema_mode="replace",
             )
+        elif last is not None:  # the published day stays, and stays the last one audited with a folder
+            path = current_path(spark, layout, "flights")
+            changed = [v for v in changed if v[LOAD] != last] + [v for v in verdicts if v[LOAD] == last]
         version = _next_version(spark, layout, "flights")
         rows = [
-            (
-                "flights",
-                version + i,
-                quality.WRITE if v["status"] == quality.ACCEPTED else quality.REJECTED,
-                v[LOAD],
-                v["row_count"],
-                path if passed and v[LOAD] == passed[-1][LOAD] else None,
-            )
-            for i, v in enumerate(verdicts)
+            ("flights", version + i, operations[v[LOAD]], v[LOAD], v["row_count"], path if v[LOAD] == last else None)
+            for i, v in enumerate(changed)
         ]
         append_audit_rows(spark, layout.audit, rows)
         if path is not None:

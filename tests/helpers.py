@@ -116,6 +116,7 @@ def land(spark, raw_dir: str, root: str, datasets=None):
         if dataset == "airline_feed":
             df = df.select("response", "page", "dw_load_date")
         writer = df.write.mode("overwrite").partitionBy("dw_load_date").format(spec.fmt)
+        writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         for key, value in spec.options:
             if key == "header":
                 writer = writer.option(key, str(value).lower())

@@ -127,3 +127,44 @@ def test_command_line_catch_up(spark, sf0001, tmp_dir, capsys):
     assert spark.table("gold.reporting").count() > 0
     with pytest.raises(ValueError, match="unknown layer"):
         main(["daily", "--root", root, "--date", D[5].isoformat(), "--layer", "publish"])
+
+
+def _land_cities(spark, layout, day, rows):
+    spark.createDataFrame(rows, schemas.CITY_BRONZE_DDL).write.mode("overwrite").parquet(
+        f"{layout.bronze('cities')}/dw_load_date={day.isoformat()}"
+    )
+
+
+def test_late_and_repeated_drops_end_like_runs_in_date_order(spark, tmp_dir):
+    layout = daily.Layout(os.path.join(tmp_dir, "lake"))
+    # Made-up cities: the name changes with every load.
+    for i in (0, 2):
+        _land_lookups(spark, layout, D[i])
+        _land_flights(spark, layout, D[i], 100)
+        _land_cities(spark, layout, D[i], [(1, f"Name {i}", "AAA", "X", 5)])
+    daily.catch_up(spark, layout.root)
+    _land_cities(spark, layout, D[1], [(1, "Name 1", "AAA", "X", 5)])
+    _land_lookups(spark, layout, D[1])
+    daily.catch_up(spark, layout.root)
+    expected = [("Name 0", 0), ("Name 1", 0), ("Name 2", 1)]
+
+    def history():
+        return sorted((r["name"], r["is_active"]) for r in spark.table("silver.city").collect())
+
+    assert history() == expected
+    assert spark.table("silver.carriers").select("dw_load_date").distinct().count() == 3
+    daily.load_city(spark, layout, D[0])
+    assert history() == expected
+
+
+def test_a_day_sent_again_is_compared_with_an_earlier_day(spark, tmp_dir):
+    layout = daily.Layout(os.path.join(tmp_dir, "lake"))
+    _land_lookups(spark, layout, D[0])
+    _land_flights(spark, layout, D[0], 100)
+    daily.daily_load(spark, layout.root, D[0])
+    _land_flights(spark, layout, D[1], 109)
+    daily.daily_load(spark, layout.root, D[1])
+    for n in (118, 128):
+        _land_flights(spark, layout, D[1], n)
+        with pytest.raises(VolumeCheckError):
+            daily.daily_load(spark, layout.root, D[1])
