@@ -193,19 +193,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         met.select("shingle", "doc_id")
         .join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
+        .join(sizes, "doc_id")
         .checkpoint()
     )
     largest = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").select("shingle", F.col("most.root").alias("largest"))
     rest = grouped.join(largest, "shingle").where("root <> largest").select(
-        "shingle", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), "largest"
+        "shingle", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("other_n"), "largest"
     )
     # Two members outside the largest group meet twice; one of these meetings counts.
     once = (F.col("root") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
     left = (
         rest.join(grouped, "shingle")
-        .where((F.col("root") != F.col("other_root")) & once)
+        .where((F.col("root") != F.col("other_root")) & once & _comparable(F.col("n"), F.col("other_n")))
         .groupBy(*pair("doc_id", "other"))
         .agg(F.count(F.lit(1)).alias("common"))
     )
