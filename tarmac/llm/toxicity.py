@@ -46,11 +46,20 @@ def word_features(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "-" for n in (4, 5, 6) if len(word) >= n))
 
 
-def _telling(documents: list[set[str]], labels: np.ndarray) -> list[str]:
-    """The features whose documents' labels differ most from the others'."""
+def _telling(texts: list[str], labels: np.ndarray) -> list[str]:
+    """The features whose documents' labels differ most from the others'.
+
+    Only features of toxic documents are ever held.
+    """
     toxic, clean = Counter(), Counter()
-    for features, label in zip(documents, labels):
-        (toxic if label else clean).update(features)
+    for wanted in (1, 0):
+        for text, label in zip(texts, labels):
+            if label == wanted:
+                features = {f for w in set(_WORD.findall(text.lower())) for f in word_features(w)}
+                if label:
+                    toxic.update(features)
+                else:
+                    clean.update(f for f in features if f in toxic)
     n, m = labels.sum() + 1, len(labels) - labels.sum() + 1
     strength = {f: np.log((k + 0.5) / n) - np.log((clean[f] + 0.5) / m) for f, k in toxic.items() if k + clean[f] >= MIN_DOCUMENTS}
     # Strong and frequent first.
@@ -61,13 +70,12 @@ def _telling(documents: list[set[str]], labels: np.ndarray) -> list[str]:
 def fit_toxicity_model(texts, labels) -> ToxicityModel:
     """Fits sentence weights to document labels by gradient descent on the noisy-or likelihood."""
     labels = np.asarray(labels, float)
-    sentences = [[{f for w in set(_WORD.findall(s)) for f in word_features(w)} for s in _SENTENCE.findall(t.lower())] for t in texts]
-    names = _telling([set().union(*s) if s else set() for s in sentences], labels.astype(int))
+    names = _telling(texts, labels.astype(int))
     index = {f: i for i, f in enumerate(names)}
     document, sentence, feature, n = [], [], [], 0
-    for d, own in enumerate(sentences):
-        for features in own:
-            known = [index[f] for f in features if f in index]
+    for d, text in enumerate(texts):
+        for words in _SENTENCE.findall(text.lower()):
+            known = {index[f] for w in set(_WORD.findall(words)) for f in word_features(w) if f in index}
             if known:
                 document.append(d)
                 sentence += [n] * len(known)
