@@ -8,7 +8,9 @@ is only probed for them.
 
 Copies with equal sets are one vertex from the start. A list of m alike sets is not expanded to
 m * m pairs: its members are compared with two of them first, and afterwards only members that
-are still in different groups are compared with each other.
+are still in different groups are compared with each other. Each set has a sketch of a few bits per
+document for this: sketches differ in no more bits than their sets do in members, so most pairs
+that are too different are seen to be so where they meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ PERCENT = 80
 # first, at most this many. The order only decides which lists are merged, never the result.
 COMMON_DOCUMENTS = 20
 COMMON_SHINGLES = 1 << 17
+# 64-bit parts of a set's sketch.
+SKETCH_PARTS = 8
 
 
 def shingle_sets(texts) -> list[np.ndarray]:
@@ -79,26 +83,43 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total ^ np.bitwise_xor.reduce(shingles)], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a few bits, whether an odd number of the set's members falls on it."""
+    bits = SKETCH_PARTS * 64
+    odd = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signer(common):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         often = common.value
         for batch in (b.iloc[at : at + 1000] for b in batches for at in range(0, len(b), 1000)):
-            ids, sizes, rare = [], [], []
+            ids, sizes, sketches, rare = [], [], [], []
             for s in shingle_sets(batch["text"]):
                 ids.append(_set_id(s) if len(s) else None)
                 sizes.append(len(s))
+                sketches.append(_sketch(s))
                 if len(often) and len(s):
                     at = np.minimum(np.searchsorted(often, s), len(often) - 1)
                     s = np.concatenate((s[often[at] != s], s[often[at] == s]))
                 merged = len(s) - -(-PERCENT * len(s) // 100) + 1 if len(s) else 0
                 rare.append(s[:merged].view(np.int64))
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"].array, "set_id": pd.array(ids, dtype="Int64"), "n": sizes, "rare": rare}
+                {
+                    "doc_id": batch["doc_id"].array,
+                    "set_id": pd.array(ids, dtype="Int64"),
+                    "n": sizes,
+                    "sketch": sketches,
+                    "rare": rare,
+                }
             )
 
     return sign
 
 
+SIGNED = "doc_id long, set_id long, n long, sketch array<long>, rare array<long>"
+
+
 def _similar_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Probes one document's whole set for the other's."""
     for batch in batches:
@@ -116,6 +137,12 @@ def _comparable(n, m):
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
+def _near(n, sketch, m, other_sketch):
+    """Whether sets of sizes n and m can be similar enough by their sketches."""
+    differing = sum(F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH_PARTS))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (n + m)
+
+
 def _alike(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of documents that are similar enough.
 
@@ -159,14 +186,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(common_shingles(texts))
     path = scratch_dir(spark, "shingle-lists")
-    texts.mapInPandas(_signer(common), "doc_id long, set_id long, n long, rare array<long>").write.parquet(path)
+    texts.mapInPandas(_signer(common), SIGNED).write.parquet(path)
     documents = spark.read.parquet(path)
 
     # Copies are represented by the smallest doc_id that has their set.
     owner = documents.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("owner")).checkpoint()
     small_owner, _ = broadcast_if_small(owner)
-    owned = documents.join(small_owner, "set_id").where("doc_id = owner").select("doc_id", "n", "rare")
-    sizes = owned.select("doc_id", "n").distinct().checkpoint()
+    owned = documents.join(small_owner, "set_id").where("doc_id = owner").select("doc_id", "n", "sketch", "rare")
+    sizes = owned.select("doc_id", "n", "sketch").distinct().checkpoint()
     postings = owned.select(F.explode("rare").alias("shingle"), "doc_id")
     lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     met = postings.join(lists, "shingle").checkpoint()
@@ -193,21 +220,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         met.select("shingle", "doc_id")
         .join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
-        .join(sizes, "doc_id")
         .checkpoint()
     )
     largest = grouped.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max(F.struct("count", "root")).alias("most"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").select("shingle", F.col("most.root").alias("largest"))
-    rest = grouped.join(largest, "shingle").where("root <> largest").select(
-        "shingle", F.col("doc_id").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("other_n"), "largest"
+    divided = grouped.join(largest, "shingle").join(sizes, "doc_id").checkpoint()
+    rest = divided.where("root <> largest").select(
+        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "root", "n", "sketch"))
     )
     # Two members outside the largest group meet twice; one of these meetings counts.
-    once = (F.col("root") == F.col("largest")) | (F.col("doc_id") < F.col("other"))
+    once = (F.col("root") == F.col("largest")) | (F.col("doc_id") < F.col("other_doc_id"))
+    n, other_n = F.col("n"), F.col("other_n")
     left = (
-        rest.join(grouped, "shingle")
-        .where((F.col("root") != F.col("other_root")) & once & _comparable(F.col("n"), F.col("other_n")))
-        .groupBy(*pair("doc_id", "other"))
+        rest.join(divided, "shingle")
+        .where((F.col("root") != F.col("other_root")) & once & _comparable(n, other_n))
+        .where(_near(n, F.col("sketch"), other_n, F.col("other_sketch")))
+        .groupBy(*pair("doc_id", "other_doc_id"))
         .agg(F.count(F.lit(1)).alias("common"))
     )
     # Copies stay linked to their owner, also where one doc_id has several texts.

@@ -55,7 +55,8 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, DOCS)
 
 
-def test_similar_documents_equal_brute_force(docs, rows):
+def _similar(rows):
+    """Set size and group of every document, by comparing all pairs."""
     sets = {}
     for i, text, _ in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -66,8 +67,27 @@ def test_similar_documents_equal_brute_force(docs, rows):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_similar_documents_equal_brute_force(docs, rows):
     got = {r[0]: (r[1], r[2]) for r in similarity_join.similar_documents(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == _similar(rows)
+
+
+def test_copies_near_the_limit_equal_brute_force(spark):
+    """Many copies of one text with so many changes that some are linked with few others, or none."""
+    rng = random.Random(9)
+    base, rows = _words(rng, 140), []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(140), rng.choice([1, 2, 3, 4, 5, 6])):
+            copy[at] = f"new{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy[: rng.choice([140, 140, 125])]), 1))
+    expected = _similar(rows)
+    assert 5 < len({group for _, group in expected.values()}) < 120
+    found = similarity_join.similar_documents(spark.createDataFrame(rows, DOCS).repartition(4))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected
 
 
 def test_shared_passages_are_found_and_cut(docs, rows):
