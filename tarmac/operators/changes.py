@@ -215,12 +215,18 @@ def merge_state(
     Both sides hold one row per key with ``created`` and ``updated`` days (``latest_state``
     output). A key present on both sides takes every value (NULL included) of the side updated
     later, and the earlier ``created`` day; re-merging rows already merged changes nothing.
+    Different rows of one key for the same day are an error, as they are within one load.
     """
     s = incoming.select(
         *keys, *[F.col(c).alias(f"__s_{c}") for c in columns], F.col(created).alias("__s_created"), F.col(updated).alias("__s_updated")
     )
     joined = stored.select(*keys, *columns, created, updated).join(s, keys, "full")
-    take = F.col("__s_updated").isNotNull() & (F.col(updated).isNull() | (F.col("__s_updated") >= F.col(updated)))
+    same = F.struct(*columns).eqNullSafe(F.struct(*[F.col(f"__s_{c}").alias(c) for c in columns]))
+    message = F.concat(F.lit("conflicting rows for key "), F.to_json(F.struct(*keys)), F.lit(" in the load of "), F.col(updated))
+    take = (
+        F.when((F.col("__s_updated") == F.col(updated)) & ~same, F.raise_error(message).cast("boolean"))
+        .otherwise(F.col("__s_updated").isNotNull() & (F.col(updated).isNull() | (F.col("__s_updated") >= F.col(updated))))
+    )
     return joined.select(
         *keys,
         *[F.when(take, F.col(f"__s_{c}")).otherwise(F.col(c)).alias(c) for c in columns],

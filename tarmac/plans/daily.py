@@ -4,7 +4,7 @@ Storage layout under one root URI::
 
     bronze/<dataset>/dw_load_date=YYYY-MM-DD/   raw drops in their landing format
     silver/<table>/...                          cleaned tables (Parquet)
-    gold/reporting/dw_load_date=.../fly_date=.../
+    gold/reporting/<version>/dw_load_date=.../fly_date=.../
     audit/loads/                                one row per table write: version, rows, path
 
 Each step reads only its load day's folder (never a listing of all days), writes, and then
@@ -12,7 +12,7 @@ publishes by registering the catalog table at the written files. Steps are safe
 
 - tables that accumulate days (planes, carriers) overwrite only their load day's partition,
   so a replay replaces that day's rows instead of appending them twice;
-- tables replaced on every load (flights, city) are written to a fresh folder, checked, and
+- tables replaced on every load (flights, city, gold) are written to a fresh folder, checked, and
   only then published; a failed or rejected write leaves the published table as it was;
 - a day without a drop for a dataset leaves that table untouched instead of emptying it.
 
@@ -41,8 +41,10 @@ from tarmac.sources.writers import (
     append_audit,
     append_audit_rows,
     check_append_schema,
+    next_version,
     observed_write,
     read_audit,
+    replace_day,
     save_table,
     stored_schema,
     write,
@@ -90,6 +92,7 @@ SILVER_TABLES = {
 }
 CITY_CHANGES_TABLE = "silver.city_changes"
 GOLD_TABLE = "gold.reporting"
+GOLD = "reporting"  # its name in the load audit
 DROPS_DDL = "dataset string, dw_load_date date"
 CITY_HISTORY_DDL = schemas.CITY_BRONZE_DDL + ", is_active int, dw_load_date date"
 
@@ -192,14 +195,16 @@ def current_path(spark: SparkSession, layout: Layout, table: str) -> str | None:
     return latest["path"] if latest else None
 
 
-def _next_version(spark: SparkSession, layout: Layout, table: str) -> int:
-    top = read_audit(spark, layout.audit).where(F.col("table_name") == table).agg(F.max("version")).first()[0]
-    return int(top or 0) + 1
+def _publish(spark: SparkSession, table: str, path: str, written: T.StructType | None = None) -> None:
+    """Registers a silver table at its files, with every column that a file or the batch just ``written`` has.
 
-
-def _publish(spark: SparkSession, name: str, path: str) -> None:
+    Columns come from the batch too, so that a table without any row yet can be registered.
+    """
+    stored = stored_schema(spark, path)
+    fields = {f.name.lower(): f for s in (stored, written) if s is not None for f in s.fields}
+    partitions = [] if table == "airlines" else [LOAD]
     catalog.create_layers(spark)
-    catalog.register(spark, name, path)
+    catalog.register(spark, SILVER_TABLES[table], path, T.StructType(list(fields.values())), partitions)
 
 
 def load_flights(
@@ -229,7 +234,7 @@ def load_flights(
     if rows == 0:
         raise EmptyBatchError(f"flights load of {day} is empty; the published table is kept")
     if version is None:
-        version = _next_version(spark, layout, "flights")
+        version = next_version(spark, layout.audit, "flights")
     if gate:
         accepted = _latest_audit(spark, layout, "flights", (quality.WRITE,), before=day)
         baseline = None if accepted is None else accepted["row_count"]
@@ -243,7 +248,7 @@ def load_flights(
             )
     append_audit(spark, layout.audit, "flights", version, quality.WRITE, day, rows, path)
     if publish:
-        _publish(spark, SILVER_TABLES["flights"], path)
+        _publish(spark, "flights", path)
     return version, rows
 
 
@@ -265,8 +270,9 @@ def load_planes(spark: SparkSession, layout: Layout, load_date) -> int | None:
     if raw is None:
         return None
     path = layout.silver("planes")
-    rows = _load_day_partition(cleaning.clean_planes(raw), path)
-    _publish(spark, SILVER_TABLES["planes"], path)
+    planes = cleaning.clean_planes(raw)
+    rows = _load_day_partition(planes, path)
+    _publish(spark, "planes", path, planes.schema)
     _record(spark, layout, "planes", [_day(load_date)])
     return rows
 
@@ -280,8 +286,9 @@ def load_carriers(spark: SparkSession, layout: Layout, load_date) -> int | None:
     if raw is None:
         return None
     path = layout.silver("carriers")
-    rows = _load_day_partition(cleaning.clean_codes(raw), path)
-    _publish(spark, SILVER_TABLES["carriers"], path)
+    carriers = cleaning.clean_codes(raw)
+    rows = _load_day_partition(carriers, path)
+    _publish(spark, "carriers", path, carriers.schema)
     _record(spark, layout, "carriers", [_day(load_date)])
     return rows
 
@@ -302,9 +309,9 @@ def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str,
     rows = observed_write(transform(raw), path, mode="overwrite", partition_by=[LOAD])
     if rows == 0:
         return 0
-    version = _next_version(spark, layout, table)
+    version = next_version(spark, layout.audit, table)
     append_audit(spark, layout.audit, table, version, quality.WRITE, _day(load_date), rows, path)
-    _publish(spark, SILVER_TABLES[table], path)
+    _publish(spark, table, path)
     _record(spark, layout, dataset, [_day(load_date)])
     return rows
 
@@ -315,10 +322,11 @@ def load_airlines(spark: SparkSession, layout: Layout, load_date) -> int | None:
         return None
     pages = read_bronze_all(spark, layout, "airline_feed")
     path = layout.fresh("airlines", _day(load_date))
-    rows = observed_write(cleaning.clean_airlines(pages), path, mode="overwrite", fmt="parquet")
-    version = _next_version(spark, layout, "airlines")
+    airlines = cleaning.clean_airlines(pages)
+    rows = observed_write(airlines, path, mode="overwrite", fmt="parquet")
+    version = next_version(spark, layout.audit, "airlines")
     append_audit(spark, layout.audit, "airlines", version, quality.WRITE, _day(load_date), rows, path)
-    _publish(spark, SILVER_TABLES["airlines"], path)
+    _publish(spark, "airlines", path, airlines.schema)
     _record(spark, layout, "airline_feed", [_day(load_date)])
     return rows
 
@@ -329,9 +337,9 @@ def rebuild_city(spark: SparkSession, layout: Layout, days: set[dt.date]) -> int
     history = changes.scd2_history(loads, [schemas.CITY_KEY], schemas.CITY_TRACKED)
     path = layout.fresh("city", max(days))
     rows = observed_write(history, path, mode="overwrite", partition_by=[LOAD])
-    version = _next_version(spark, layout, "city")
+    version = next_version(spark, layout.audit, "city")
     append_audit(spark, layout.audit, "city", version, quality.MERGE, max(days), rows, path)
-    _publish(spark, SILVER_TABLES["city"], path)
+    _publish(spark, "city", path, history.schema)
     return rows
 
 
@@ -366,9 +374,9 @@ def load_city(spark: SparkSession, layout: Layout, load_date) -> int | None:
     merged = changes.scd2_merge(history, spark.table(CITY_CHANGES_TABLE), keys, tracked, day)
     path = layout.fresh("city", day)
     rows = observed_write(merged, path, mode="overwrite", partition_by=[LOAD])
-    version = _next_version(spark, layout, "city")
+    version = next_version(spark, layout.audit, "city")
     append_audit(spark, layout.audit, "city", version, quality.MERGE, day, rows, path)
-    _publish(spark, SILVER_TABLES["city"], path)
+    _publish(spark, "city", path, merged.schema)
     _record(spark, layout, "cities", [day])
     return rows
 
@@ -406,8 +414,9 @@ def run_dq_checks(spark: SparkSession, layout: Layout, max_growth_pct: float = q
 def run_transform(spark: SparkSession, layout: Layout, load_date=None, incremental: bool = False) -> None:
     """Builds gold from the published silver tables and publishes ``gold.reporting``.
 
-    By default the whole table is replaced. With ``incremental`` only the partitions of
-    ``load_date`` are rewritten and every other partition is left untouched.
+    By default the whole table is replaced: it is written to a fresh folder and published when
+    complete, so that a failed write leaves the old table readable. With ``incremental`` only the
+    partitions of ``load_date`` are rewritten and every other partition is left untouched.
     """
     catalog.create_layers(spark)
     flights = spark.table(SILVER_TABLES["flights"])
@@ -421,16 +430,23 @@ def run_transform(spark: SparkSession, layout: Layout, load_date=None, increment
         spark.table(SILVER_TABLES["planes"]),
         spark.table(SILVER_TABLES["cancellation"]) if spark.catalog.tableExists(SILVER_TABLES["cancellation"]) else None,
     )
-    balanced = report.hint("rebalance", *schemas.GOLD_PARTITIONS)
-    write(balanced, layout.gold, mode="overwrite", partition_by=schemas.GOLD_PARTITIONS, dynamic_partitions=incremental)
-    catalog.declare_partitioned_table(spark, GOLD_TABLE, layout.gold, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
+    path = current_path(spark, layout, GOLD) if incremental else None
+    if path is not None:
+        replace_day(report, path, _day(load_date), "fly_date")
+    else:
+        path = f"{layout.gold}/{uuid.uuid4().hex[:12]}"
+        balanced = report.hint("rebalance", *schemas.GOLD_PARTITIONS)
+        rows = observed_write(balanced, path, mode="overwrite", partition_by=schemas.GOLD_PARTITIONS)
+        day = None if load_date is None else _day(load_date)
+        append_audit(spark, layout.audit, GOLD, next_version(spark, layout.audit, GOLD), quality.WRITE, day, rows, path)
+    catalog.declare_partitioned_table(spark, GOLD_TABLE, path, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
 
 
 def setup_environment(spark: SparkSession, layout: Layout) -> list[str]:
     """Creates the layer databases, drops stale table names (files are kept) and registers the tables found.
 
     Tables replaced on every load are registered at the folder the audit table names as current;
-    accumulating tables and gold at their fixed folders. Returns the names registered.
+    accumulating tables at their fixed folders. Returns the names registered.
     """
     catalog.create_layers(spark)
     catalog.drop_tables(spark, [*SILVER_TABLES.values(), CITY_CHANGES_TABLE, GOLD_TABLE])
@@ -438,10 +454,11 @@ def setup_environment(spark: SparkSession, layout: Layout) -> list[str]:
     for table, name in SILVER_TABLES.items():
         path = layout.silver(table) if table in ("planes", "carriers") else current_path(spark, layout, table)
         if path is not None and stored_schema(spark, path) is not None:
-            catalog.register(spark, name, path)
+            _publish(spark, table, path)
             registered.append(name)
-    if stored_schema(spark, layout.gold) is not None:
-        catalog.declare_partitioned_table(spark, GOLD_TABLE, layout.gold, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
+    gold = current_path(spark, layout, GOLD)
+    if gold is not None:
+        catalog.declare_partitioned_table(spark, GOLD_TABLE, gold, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
         registered.append(GOLD_TABLE)
     return registered
 
@@ -458,8 +475,9 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         path = layout.silver(table) if table in ("planes", "carriers") else current_path(spark, layout, table)
         if path is not None and path_exists(spark, path):
             frames[name] = spark.read.parquet(path)
-    if path_exists(spark, layout.gold):
-        frames[GOLD_TABLE] = read(spark, layout.gold, "parquet", schemas.GOLD_DDL)
+    gold = current_path(spark, layout, GOLD)
+    if gold is not None:
+        frames[GOLD_TABLE] = read(spark, gold, "parquet", schemas.GOLD_DDL)
     return frames
 
 
@@ -532,8 +550,9 @@ def catch_up(
         days = pending(dataset)
         rows = _days(read_bronze_all(spark, layout, dataset), days)
         if rows is not None:
-            _load_day_partition(transform(rows), layout.silver(dataset))
-            _publish(spark, SILVER_TABLES[dataset], layout.silver(dataset))
+            cleaned = transform(rows)
+            _load_day_partition(cleaned, layout.silver(dataset))
+            _publish(spark, dataset, layout.silver(dataset), cleaned.schema)
             _record(spark, layout, dataset, days)
 
     for dataset, table, transform in (
@@ -587,14 +606,14 @@ def catch_up(
         elif last is not None:  # the published day stays, and stays the last one audited with a folder
             path = current_path(spark, layout, "flights")
             changed = [v for v in changed if v[LOAD] != last] + [v for v in verdicts if v[LOAD] == last]
-        version = _next_version(spark, layout, "flights")
+        version = next_version(spark, layout.audit, "flights")
         rows = [
             ("flights", version + i, operations[v[LOAD]], v[LOAD], v["row_count"], path if v[LOAD] == last else None)
             for i, v in enumerate(changed)
         ]
         append_audit_rows(spark, layout.audit, rows)
         if path is not None:
-            _publish(spark, SILVER_TABLES["flights"], path)
+            _publish(spark, "flights", path)
 
     if spark.catalog.tableExists(SILVER_TABLES["flights"]) and spark.catalog.tableExists(SILVER_TABLES["carriers"]):
         if spark.catalog.tableExists(SILVER_TABLES["planes"]):

@@ -18,7 +18,7 @@ from tarmac.plans import city, cleaning, daily, reporting
 from tarmac.sources import catalog
 from tarmac.sources.readers import raw_table, read
 from tarmac.sources.workspace import scratch_dir
-from tarmac.sources.writers import read_audit, write
+from tarmac.sources.writers import read_audit, replace_day, write
 
 LOAD = schemas.LOAD_DATE
 REFRESH_DAY = dt.date(2024, 4, 15)
@@ -65,9 +65,10 @@ def register_silver_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     counts = []
     for table, (job, partitions) in SILVER_OUTPUTS.items():
         path = f"{root}/{table}"
-        write(job(spark, raw_dir), path, mode="overwrite", partition_by=partitions)
+        rows = job(spark, raw_dir)
+        write(rows.hint("rebalance", *partitions) if partitions else rows, path, mode="overwrite", partition_by=partitions)
         name = daily.SILVER_TABLES[table]
-        catalog.register(spark, name, path)
+        catalog.register(spark, name, path, rows.schema, partitions)
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     result = counts[0]
     for more in counts[1:]:
@@ -84,7 +85,10 @@ def load_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     concurrent writers to one folder share the file committer's temporary folder.
     """
     layout = daily.Layout(scratch_dir(spark, "load-history"))
-    raw = raw_table(spark, raw_dir, "flight_legs")
+    # Split by day once, so that each load reads its own day only.
+    by_day = f"{layout.root}/raw"
+    write(raw_table(spark, raw_dir, "flight_legs").hint("rebalance", LOAD), by_day, partition_by=[LOAD])
+    raw = read(spark, by_day, "parquet", schemas.FLIGHTS_RAW)
     days = [r[0] for r in raw.select(LOAD).distinct().orderBy(LOAD).collect()]
     for version, day in enumerate(days, start=1):
         daily.load_flights(spark, layout, day, raw.where(F.col(LOAD) == F.lit(day)), gate=False, publish=False, version=version)
@@ -114,4 +118,4 @@ def refresh_gold_day(spark: SparkSession, raw_dir: str, gold_path: str, load_dat
     """Rewrites the gold partitions of one load day from that day's flights, leaving the others untouched."""
     flights = cleaning.clean_flights(raw_table(spark, raw_dir, "flight_legs").where(F.col(LOAD) == F.lit(load_date)))
     day_rows = reporting.flight_report(flights, cleaning.silver_carriers(spark, raw_dir), cleaning.silver_planes(spark, raw_dir))
-    write(day_rows, gold_path, mode="overwrite", partition_by=schemas.GOLD_PARTITIONS, dynamic_partitions=True)
+    replace_day(day_rows, gold_path, load_date, "fly_date")

@@ -93,6 +93,16 @@ def write(
     writer.save(path)
 
 
+def replace_day(df: DataFrame, path: str, day: dt.date, partition_by: str) -> None:
+    """Makes ``df`` all that the table at ``path``, partitioned by load day and ``partition_by``, holds for ``day``.
+
+    Folders that the day no longer fills go as well, which a dynamic partition overwrite would
+    leave behind. Other days' files are not touched.
+    """
+    rows = df.drop(schemas.LOAD_DATE).hint("rebalance", partition_by)
+    write(rows, f"{path}/{schemas.LOAD_DATE}={day.isoformat()}", mode="overwrite", partition_by=[partition_by])
+
+
 def read_table_files(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Reads a written table back, merging the schemas of files written at different times."""
     reader = spark.read.format(format_name(fmt)).option("mergeSchema", "true")

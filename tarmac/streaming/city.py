@@ -6,6 +6,7 @@ merged table is written to a folder named after the batch id, never over the fol
 read from; the current table is the highest completed batch folder. A batch replayed after a
 restart reads the same previous version and rewrites its own folder with the same rows, and a
 load applied twice changes nothing, so the result does not depend on where the job stopped.
+A load may come in several files, in one batch or in several.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ KEYS = [schemas.CITY_KEY]
 TRACKED = schemas.CITY_TRACKED
 
 
-def city_drops(spark: SparkSession, bronze_cities: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def city_drops(spark: SparkSession, bronze_cities: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed city loads (Parquet in load-day folders) as a stream, oldest files first."""
     reader = spark.readStream.format("parquet").schema(schemas.CITY_RAW_DDL)
     if max_files_per_trigger:
@@ -77,7 +78,7 @@ def start_city_upsert(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts upserting arriving city loads into the current city table kept under ``sink``."""
     writer = (

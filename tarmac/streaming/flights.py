@@ -10,9 +10,8 @@ batch is replayed after a failure:
 
 - the ingest writes each batch into partitions keyed by (load day, batch id) with dynamic
   partition overwrite, so a replayed batch rewrites exactly its own files;
-- the hourly counts keep running totals in the state store (no watermark: late rows are never
-  dropped; the state holds one row per airport and hour) and merge each batch's updated totals
-  into the stored result, rewriting only the days the batch touched.
+- the hourly counts are written per batch in the same way and added up when they are read, so
+  they need no state beyond the files, and late rows count whenever they come.
 """
 
 from __future__ import annotations
@@ -26,14 +25,15 @@ from tarmac import schemas
 from tarmac.functions import with_batch_row_id
 from tarmac.plans import cleaning
 from tarmac.plans.daily import CSV_NULL_MARKER
-from tarmac.sources.workspace import path_exists, shared_dir
 
 LOAD = schemas.LOAD_DATE
 BATCH = "batch_id"
+# Files a micro-batch takes at most, so that a first run over a long history is many batches of ordinary size.
+MAX_FILES = 1000
 STREAM_SCHEMA = T.StructType(schemas.FLIGHTS_BRONZE.fields + [T.StructField(LOAD, T.DateType(), True)])
 
 
-def flight_drops(spark: SparkSession, bronze_flights: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def flight_drops(spark: SparkSession, bronze_flights: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """The landed flight drops (header CSV in load-day folders) as a stream under the fixed schema."""
     reader = (
         spark.readStream.format("csv")
@@ -67,7 +67,7 @@ def start_flight_ingest(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Starts cleaning landed flight drops into silver flights at ``sink`` (partitioned by load day).
 
@@ -89,38 +89,27 @@ HOURLY_COLUMNS = ["Origin", "window_start", "window_end", "departures", "cancell
 
 
 def hourly_departures(drops: DataFrame) -> DataFrame:
-    """Running departures and cancellations per origin airport and clock hour of the actual departure."""
+    """Departures and cancellations per origin airport and clock hour of the actual departure."""
     flights = cleaning.clean_flights(drops, with_row_id=False).where(F.col("DepTime").isNotNull())
-    counts = flights.groupBy("Origin", F.window("DepTime", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("departures"),
-        F.count(F.when(F.col("Cancelled") == 1, F.lit(1))).alias("cancelled"),
-    )
-    return counts.select(
-        "Origin",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "departures",
-        "cancelled",
+    return (
+        flights.groupBy("Origin", F.window("DepTime", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("departures"), F.count_if(F.col("Cancelled") == 1).alias("cancelled"))
+        .select("Origin", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "departures", "cancelled")
     )
 
 
-def _merge_hourly_batch(sink: str):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        shared_dir(spark)
-        fresh = updates.withColumn("day", F.to_date("window_start"))
-        days = [r[0] for r in fresh.select("day").distinct().collect()]
-        if not days:
-            return
-        merged = fresh
-        if path_exists(spark, sink):
-            stored = spark.read.parquet(sink).where(F.col("day").isin(days))
-            kept = stored.join(fresh.select("Origin", "window_start"), ["Origin", "window_start"], "left_anti")
-            merged = kept.unionByName(fresh)
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(sink)
+def _write_hourly_batch(sink: str):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            hourly_departures(batch)
+            .withColumn(BATCH, F.lit(int(batch_id)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(sink)
+        )
 
-    return merge
+    return write_batch
 
 
 def start_hourly_departures(
@@ -129,19 +118,20 @@ def start_hourly_departures(
     sink: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES,
 ) -> StreamingQuery:
-    """Starts the running hourly departure counts, merged into the table at ``sink`` after each batch."""
-    counts = hourly_departures(flight_drops(spark, bronze_flights, max_files_per_trigger))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_merge_hourly_batch(sink))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Starts counting hourly departures; each batch's counts are added to the table at ``sink``."""
+    stream = flight_drops(spark, bronze_flights, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(_write_hourly_batch(sink)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
-    """The hourly departure table kept by the stream."""
-    return spark.read.parquet(sink).select(*HOURLY_COLUMNS)
+    """The hourly departure table: the counts of all batches added up."""
+    return (
+        spark.read.parquet(sink)
+        .groupBy("Origin", "window_start", "window_end")
+        .agg(F.sum("departures").alias("departures"), F.sum("cancelled").alias("cancelled"))
+        .select(*HOURLY_COLUMNS)
+    )

@@ -168,3 +168,34 @@ def test_a_day_sent_again_is_compared_with_an_earlier_day(spark, tmp_dir):
         _land_flights(spark, layout, D[1], n)
         with pytest.raises(VolumeCheckError):
             daily.daily_load(spark, layout.root, D[1])
+
+
+def test_a_gold_day_sent_again_leaves_no_old_rows(spark, tmp_dir):
+    layout = daily.Layout(os.path.join(tmp_dir, "lake"))
+    _land_lookups(spark, layout, D[0])
+    for day in D[:2]:
+        _land_flights(spark, layout, day, 20)
+        daily.daily_load(spark, layout.root, day, incremental_gold=True)
+    assert spark.table("gold.reporting").count() == 40
+    # The day comes again with fewer flights, all flown on another date.
+    moved = spark.createDataFrame(_flight_rows(D[5], 15), schemas.FLIGHTS_BRONZE)
+    moved.write.mode("overwrite").option("header", "true").csv(f"{layout.bronze('flights')}/dw_load_date={D[1].isoformat()}")
+    daily.daily_load(spark, layout.root, D[1], incremental_gold=True)
+    rows = spark.table("gold.reporting").groupBy("dw_load_date", "fly_date").count().collect()
+    assert sorted(tuple(r) for r in rows) == [(D[0], D[0], 20), (D[1], D[5], 15)]
+
+
+def test_an_empty_table_is_registered_and_takes_a_new_column(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "planes")
+    columns = "tailnum string, dw_load_date date"
+    none = spark.createDataFrame([], columns)
+    none.write.partitionBy("dw_load_date").parquet(path)
+    daily._publish(spark, "planes", path, none.schema)
+    assert spark.table("silver.planes").count() == 0
+    for day, more in ((D[0], None), (D[1], 1999)):
+        rows = spark.createDataFrame([("N1", day)], columns)
+        rows = rows if more is None else rows.withColumn("year", F.lit(more))
+        rows.write.mode("append").partitionBy("dw_load_date").parquet(path)
+        daily._publish(spark, "planes", path, rows.schema)
+    got = spark.table("silver.planes").select("tailnum", "year", "dw_load_date").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == [("N1", None, D[0]), ("N1", 1999, D[1])]

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac import schemas
@@ -40,3 +41,29 @@ def test_city_stream_matches_batch_upsert(spark, sf0001, tmp_dir):
     got = city_stream.read_current(spark, sink)
     want = city.run_city_upsert(spark, sf0001)
     assert sorted(spark_rows(got, want.columns), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_hourly_counts_survive_a_batch_written_twice(spark, sf0001, tmp_dir):
+    sink = os.path.join(tmp_dir, "hourly")
+    raw = raw_table(spark, sf0001, "flight_legs")
+    halves = [raw.where(F.col("Origin") < "M"), raw.where(~(F.col("Origin") < "M") | F.col("Origin").isNull())]
+    write = flight_stream._write_hourly_batch(sink)
+    for batch_id in (0, 1, 1, 0):
+        write(halves[batch_id], batch_id)
+    got = flight_stream.read_hourly(spark, sink)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(flight_stream.hourly_departures(raw)), key=repr)
+
+
+def test_city_load_in_two_files_must_agree(spark, tmp_dir):
+    """Made-up cities: one load arrives in two batches, first in agreement, then in conflict."""
+    sink = os.path.join(tmp_dir, "cities")
+    upsert = city_stream._upsert_batch(sink)
+
+    def part(*rows):
+        return spark.createDataFrame(rows, schemas.CITY_BRONZE_DDL).withColumn("dw_load_date", F.lit("2024-03-01").cast("date"))
+
+    upsert(part((1, "One", "AAA", "X", 5)), 0)
+    upsert(part((1, "One", "AAA", "X", 5), (2, "Two", "AAA", None, 6)), 1)
+    assert city_stream.read_current(spark, sink).count() == 2
+    with pytest.raises(Exception, match="conflicting rows"):
+        upsert(part((2, "Two", "AAA", "Y", 6)), 2)
