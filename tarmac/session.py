@@ -22,11 +22,6 @@ CLUSTER_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state (hourly counts keep one row per airport and hour) lives in RocksDB on
-    # local disk instead of the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 # Settings for a single-machine session, as in tests.
