@@ -116,6 +116,20 @@ def test_compact_windows_equal_their_definition(n, width):
     assert set(zip(*(x.tolist() for x in passages.compact_windows(hashes, width)))) == expected
 
 
+def test_outermost_windows_cover_what_all_windows_cover():
+    """A text in which a few tokens recur all the time, so that many windows have one smallest token."""
+    hashes = np.random.default_rng(3).integers(1 << 40, 1 << 62, 9, dtype=np.uint64)[np.random.default_rng(5).integers(0, 9, 400)]
+    hashes[[150, 151, 290]] = 0
+    low, c, high = passages.compact_windows(hashes, 6)
+    kept = passages._outermost(hashes[c], low, high)
+
+    def covered(rows):
+        return {(int(hashes[c[i]]), at) for i in rows for at in range(low[i], high[i] + 1)}
+
+    assert covered(kept) == covered(range(len(c))) and len(kept) < len(c) / 2
+    assert len(covered(kept)) == sum(high[kept] - low[kept] + 1)
+
+
 def test_benchmark_text_equals_brute_force(spark, docs, rows):
     items = [(1, " ".join(rows[52][1].split()[35:60])), (2, "ünï çödé"), (3, None), (4, ""), (10, rows[3][1]), (10, rows[3][1])]
     got = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
