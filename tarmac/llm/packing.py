@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,17 +102,18 @@ class WordTokenizer:
 def _pieces(definition):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, end = WordTokenizer(definition.value), np.array([END_OF_TEXT], "<u4").tobytes()
+        piece = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
             for at in range(0, len(batch), 64):
-                part = batch.iloc[at : at + 64]
+                part, rows = batch.iloc[at : at + 64], []
                 for doc, ids in zip(part["doc_id"].tolist(), tokenizer.encode(part["text"].tolist())):
                     ids += end
                     n = len(ids) // 4
                     for start in range(0, n, SEQUENCE):
-                        piece = ids[4 * start : 4 * (start + SEQUENCE)]
-                        rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), n))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                        own = ids[4 * start : 4 * (start + SEQUENCE)]
+                        rows.append((piece, doc, start, len(own) // 4, zlib.crc32(own), n, own))
+                        piece += 1
+                yield pd.DataFrame(rows, columns=["piece", "doc_id", "start", "length", "sum", "doc_tokens", "ids"])
 
     return cut
 
@@ -196,17 +198,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     ``tokenizer_path`` names a tokenizer definition of the ``tokenizers`` library that drops white space. A
     document is its text's ids and one end token; a missing text has the end token only. Returns a row
-    per piece: ``doc_id``, ``start`` (its document's tokens before it), ``length``, ``ids_crc32`` (of its ids as
-    little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence.
+    per piece: ``doc_id``, ``start`` (its document's tokens before it), ``length``, ``doc_tokens``, ``ids`` (its
+    tokens' ids as little-endian 32-bit numbers), ``sequence_id`` and ``offset`` in that sequence. The ids of a
+    sequence's pieces, ordered by ``offset``, are the sequence.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text())
     path = scratch_dir(spark, "pieces")
     docs.select("doc_id", "text").mapInPandas(
-        _pieces(definition), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+        _pieces(definition), "piece long, doc_id long, start long, length long, sum long, doc_tokens long, ids binary"
     ).write.parquet(path)
-    pieces = spark.read.parquet(path).withColumn("size", F.expr(f"cast(ceil(length / {STEP}) as int)"))
+    written = spark.read.parquet(path)
+    # Places are found without the ids, which are large.
+    columns = ["piece", "doc_id", "start", "length", "sum"]
+    pieces = written.select(*columns, F.expr(f"cast(ceil(length / {STEP}) as int)").alias("size"))
 
     histogram = np.array([tuple(r) for r in pieces.groupBy("size").count().orderBy("size").collect()], np.int64).reshape(-1, 2)
     sizes, demand = histogram[:, 0], histogram[:, 1]
@@ -214,11 +220,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     # A size's pieces are ranked in parts, however many of them there are.
     parts = int(demand.sum() // RANKED) + 1
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(parts)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "sum"), F.lit(parts)))
     counts = dealt.groupBy("size", "part").count()
     before = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("size", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    order = Window.partitionBy("size", "part").orderBy("doc_id", "start", "ids_crc32", "length")
+    order = Window.partitionBy("size", "part").orderBy("doc_id", "start", "sum", "length")
     ranked = dealt.withColumn("rank", F.row_number().over(order) - 1).join(offsets, ["size", "part"])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,18 +237,23 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 sequence[mine] = row[:, 1] + (rank[mine] - row[:, 0]) // row[:, 2]
             yield batch.drop(columns=["size", "rank"]).assign(sequence_id=sequence)
 
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     placed = ranked.select(*columns, "size", (F.col("rank") + F.col("before")).alias("rank")).mapInPandas(
-        place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long"
+        place, "piece long, doc_id long, start long, length long, sum long, sequence_id long"
     )
-    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32")
+    inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "sum")
     earlier = F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(*columns, "sequence_id", F.coalesce(earlier, F.lit(0)).alias("offset"))
+    found = placed.select("piece", "sequence_id", F.coalesce(earlier, F.lit(0)).alias("offset"))
+    # Hashing the places spares sorting the ids.
+    return written.drop("sum").join(found.hint("shuffle_hash"), "piece").drop("piece")
 
 
 def run_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Packs the whole ``documents`` table with the word tokenizer in the folder TOKENIZER_DIR names."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_tokenizer())
+    """Packs the whole ``documents`` table with the word tokenizer in the folder TOKENIZER_DIR names.
+
+    Each piece's ids are told by their CRC-32, ``ids_crc32``.
+    """
+    packed = pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def default_tokenizer() -> str:

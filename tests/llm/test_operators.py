@@ -180,12 +180,14 @@ def test_shards_keep_their_limit(docs, rows):
     assert not any(b != a and b.startswith(a) for a in sizes for b in sizes)
 
 
-def test_packing_holds_every_token_once(docs, rows):
+def test_packing_holds_every_token_once(spark, docs, rows, tmp_dir):
     from tokenizers import Tokenizer
 
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
-    got = packing.pack_documents(docs, path).toPandas()
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    got = packing.run_packing(spark, tmp_dir).toPandas()
+    packed = packing.pack_documents(docs.union(docs.where("doc_id = 3")), path).toPandas()
     for i, text, _ in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         at = 0
@@ -193,8 +195,11 @@ def test_packing_holds_every_token_once(docs, rows):
             assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + r.length].tobytes()))
             at += r.length
         assert at == len(ids)
-    for _, own in got.sort_values("offset").groupby("sequence_id"):
-        assert own.length.sum() <= 4096 and (own.offset == own.length.cumsum() - own.length).all()
+        pieces = b"".join(packed[packed.doc_id == i].sort_values("start").ids)
+        assert pieces == ids.tobytes() * (2 if i == 3 else 1)
+    for result in (got, packed):
+        for _, own in result.sort_values("offset").groupby("sequence_id"):
+            assert own.length.sum() <= 4096 and (own.offset == own.length.cumsum() - own.length).all()
 
 
 def test_nearest_vectors_recall_and_odd_vectors(spark):
