@@ -7,8 +7,11 @@ local-mode session with no checkpoint folder gets a private one, as in tests.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +57,18 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A folder path as of ``scratch_dir`` whose files go at the end, with shuffle files no longer in use.
+
+    Spark removes the shuffle files of a finished query when the JVM collects its plan.
+    """
+    path = scratch_dir(spark, name)
+    yield path
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    gc.collect()
+    jvm.System.gc()

@@ -100,6 +100,18 @@ def test_shared_passages_are_found_and_cut(docs, rows):
     assert passages.repeated_passages(cut).count() == 0
 
 
+def test_near_copies_of_short_passages_are_found(spark):
+    """Passages of 50 words, each in two documents and with another word in its middle: the least similar ones."""
+    rng, rows = random.Random(6), []
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for i in range(400):
+        passage = new(50)
+        rows.append((i, " ".join([*new(30), *passage, *new(30)]), 1))
+        rows.append((1000 + i, " ".join([*new(20), *passage[:25], *new(1), *passage[26:], *new(40)]), 1))
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(1000 + i, i, 20, 70) for i in range(400)}
+
+
 @pytest.mark.parametrize(("n", "width"), [(30, 5), (200, 20), (7, 7)])
 def test_compact_windows_equal_their_definition(n, width):
     hashes = np.random.default_rng(n).integers(1 << 40, 1 << 62, n, dtype=np.uint64)
