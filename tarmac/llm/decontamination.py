@@ -10,7 +10,7 @@ Only built-in Spark functions run here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookup import broadcast_if_small
@@ -66,14 +66,14 @@ def _windows(df: DataFrame, key: str, lengths: list[int]) -> DataFrame:
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """How much of each document repeats benchmark items.
+    """Where each document repeats which benchmark items.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns
     are ignored. An item's windows are its runs of ten words, or all its words if it has fewer.
-    Returns per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a
-    window), ``n_items`` (items with such windows), ``items_sha256`` (of their ids, sorted as
-    strings and joined by commas) and ``contaminated``. A missing text has no words, and an item
-    without words has no windows.
+    Returns per row of ``docs``: ``doc_id``, ``n_words``, ``spans`` (stretches of words inside occurrences
+    of windows, as ``first_word`` and ``end_word``, counted from 0, end excluded), ``items`` (ids of the items
+    with such windows, sorted as strings) and ``contaminated``. A missing text has no words, and an
+    item without words has no windows.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -111,11 +111,16 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_windows, _ = broadcast_if_small(item_windows)
     hits = _windows(texts, "text_id", lengths).join(item_windows, ["window", "length"]).checkpoint()
 
-    n_hit = (
+    # Words in a row are as far from their rank as each other.
+    rank = F.row_number().over(Window.partitionBy("text_id").orderBy("word"))
+    spans = (
         hits.select("text_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("word"))
         .distinct()
+        .withColumn("stretch", F.col("word") - rank)
+        .groupBy("text_id", "stretch")
+        .agg(F.min("word").alias("first_word"), (F.max("word") + 1).alias("end_word"))
         .groupBy("text_id")
-        .agg(F.count(F.lit(1)).alias("n_hit"))
+        .agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("spans"))
     )
     found = (
         hits.select("text_id", F.explode("items").alias("item_id"))
@@ -125,14 +130,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     return (
         documents.drop("marks")
-        .join(n_hit.join(found, "text_id"), "text_id", "left")
+        .join(spans.join(found, "text_id"), "text_id", "left")
         .select(
             "doc_id",
             "n_words",
-            F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-            F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
-            F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-            F.col("n_hit").isNotNull().alias("contaminated"),
+            F.expr("coalesce(spans, cast(array() as array<struct<first_word: int, end_word: int>>))").alias("spans"),
+            F.expr("coalesce(items, cast(array() as array<string>))").alias("items"),
+            F.col("spans").isNotNull().alias("contaminated"),
         )
     )
 
@@ -144,7 +148,18 @@ def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def run_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Benchmark text in the whole ``documents`` table."""
-    return find_benchmark_text(
+    """Benchmark text in the whole ``documents`` table.
+
+    Counts the words in spans, ``n_hit``, and the items, whose ids joined by commas ``items_sha256`` tells.
+    """
+    found = find_benchmark_text(
         spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.expr("aggregate(spans, 0L, (n, s) -> n + s.end_word - s.first_word)").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

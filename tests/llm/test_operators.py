@@ -142,9 +142,13 @@ def test_outermost_windows_cover_what_all_windows_cover():
     assert len(covered(kept)) == sum(high[kept] - low[kept] + 1)
 
 
-def test_benchmark_text_equals_brute_force(spark, docs, rows):
+def test_benchmark_text_equals_brute_force(spark, docs, rows, tmp_dir):
     items = [(1, " ".join(rows[52][1].split()[35:60])), (2, "ünï çödé"), (3, None), (4, ""), (10, rows[3][1]), (10, rows[3][1])]
-    got = decontamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_dir}/benchmark.parquet")
+    got = decontamination.run_benchmark_overlap(spark, tmp_dir).collect()
+    places = decontamination.find_benchmark_text(docs, benchmark).collect()
 
     def split(text):
         lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -155,7 +159,7 @@ def test_benchmark_text_equals_brute_force(spark, docs, rows):
         w = split(text)
         for j in range(max(1, len(w) - 9) if w else 0):
             windows[tuple(w[j : j + 10])].add(str(item))
-    expected = {}
+    expected, where = {}, {}
     for i, text, _ in rows:
         w, hit, found = split(text), set(), set()
         for k in {len(x) for x in windows}:
@@ -164,7 +168,9 @@ def test_benchmark_text_equals_brute_force(spark, docs, rows):
                     hit |= set(range(j, j + k))
                     found |= windows[tuple(w[j : j + k])]
         expected[i] = (len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
+        where[i] = ([j for j in sorted(hit) if j - 1 not in hit], [j + 1 for j in sorted(hit) if j + 1 not in hit], sorted(found))
     assert {r[0]: tuple(r)[1:] for r in got} == expected
+    assert {r.doc_id: ([s.first_word for s in r.spans], [s.end_word for s in r.spans], r["items"]) for r in places} == where
 
 
 def test_url_verdicts(spark):
