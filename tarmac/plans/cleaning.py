@@ -74,13 +74,13 @@ def fill_defaults(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def clean_planes(df: DataFrame, sentinels=PLANE_SENTINELS) -> DataFrame:
-    """Silver planes: junk rows removed, missing attributes defaulted, build year dropped.
+def clean_planes(df: DataFrame, sentinels=PLANE_SENTINELS, keep_year: bool = False) -> DataFrame:
+    """Silver planes: junk rows removed, missing attributes defaulted, build year dropped unless ``keep_year``.
 
-    ``status`` is defaulted from itself; ``type`` and ``aircraft_type`` stay as given.
+    ``status`` is defaulted from itself; ``type`` and ``aircraft_type`` stay as given, and so does a kept year.
     """
-    kept = drop_sentinels(df, "tailnum", sentinels)
-    return fill_defaults(kept, PLANE_DEFAULTS).drop("year")
+    kept = fill_defaults(drop_sentinels(df, "tailnum", sentinels), PLANE_DEFAULTS)
+    return kept if keep_year else kept.drop("year")
 
 
 def clean_airports(df: DataFrame) -> DataFrame:

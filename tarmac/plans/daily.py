@@ -24,6 +24,7 @@ accepted flight loads) and ``transform`` (the gold reporting table).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 from tarmac import schemas
 from tarmac.operators import changes, quality
 from tarmac.plans import cleaning, reporting
-from tarmac.sources import catalog
+from tarmac.sources import catalog, parts
 from tarmac.sources.readers import read
 from tarmac.sources.workspace import folder_names, path_exists
 from tarmac.sources.writers import (
@@ -44,7 +45,6 @@ from tarmac.sources.writers import (
     next_version,
     observed_write,
     read_audit,
-    replace_day,
     save_table,
     stored_schema,
     write,
@@ -90,6 +90,7 @@ SILVER_TABLES = {
     "city": "silver.city",
     "airlines": "silver.airlines",
 }
+ACCUMULATING = ("planes", "carriers")  # keep every day's drop in one folder
 CITY_CHANGES_TABLE = "silver.city_changes"
 GOLD_TABLE = "gold.reporting"
 GOLD = "reporting"  # its name in the load audit
@@ -117,6 +118,11 @@ class Layout:
     def gold(self) -> str:
         return f"{self.root.rstrip('/')}/gold/reporting"
 
+    @property
+    def gold_days(self) -> str:
+        """Gold kept day by day, where it isn't replaced by the latest load."""
+        return f"{self.root.rstrip('/')}/gold/reporting_days"
+
     @property
     def audit(self) -> str:
         return f"{self.root.rstrip('/')}/audit/loads"
@@ -189,24 +195,123 @@ def _latest_audit(spark: SparkSession, layout: Layout, table: str, operations, b
     return rows[0].asDict() if rows else None
 
 
+@dataclass(frozen=True)
+class FlightLoad:
+    """One load of a flight day: its rows, its folder (filled when the load is published) and the gate's verdict."""
+
+    rows: int
+    path: str
+    accepted: bool = False
+    version: int = 0
+
+
+def flight_loads(spark: SparkSession, layout: Layout) -> dict[dt.date, FlightLoad]:
+    """The load that counts for each flight day: its newest accepted one, else its newest rejected one."""
+    audited = (
+        read_audit(spark, layout.audit)
+        .where((F.col("table_name") == "flights") & F.col("operation").isin(quality.WRITE, quality.REJECTED))
+        .groupBy(LOAD, "path")
+        .agg(F.max(F.struct("version", "row_count", "operation")).alias("last"))
+        .select(LOAD, "path", "last.*")
+    )
+    loads: dict[dt.date, FlightLoad] = {}
+    for r in audited.collect():  # one row per load of a day
+        load = FlightLoad(r["row_count"], r["path"], r["operation"] == quality.WRITE, r["version"])
+        known = loads.get(r[LOAD])
+        if known is None or (load.accepted, load.version) > (known.accepted, known.version):
+            loads[r[LOAD]] = load
+    return loads
+
+
+def _newest(loads: dict[dt.date, FlightLoad], before: dt.date = dt.date.max) -> dt.date | None:
+    """The latest accepted day before another."""
+    return max((day for day, load in loads.items() if load.accepted and day < before), default=None)
+
+
 def current_path(spark: SparkSession, layout: Layout, table: str) -> str | None:
     """Folder of the published version of a table replaced on every load, from the audit table."""
+    if table == "flights":
+        loads = flight_loads(spark, layout)
+        newest = _newest(loads)
+        return None if newest is None else loads[newest].path
     latest = _latest_audit(spark, layout, table, (quality.WRITE, quality.MERGE))
     return latest["path"] if latest else None
 
 
-def _publish(spark: SparkSession, table: str, path: str, written: T.StructType | None = None) -> None:
-    """Registers a silver table at its files, with every column that a file or the batch just ``written`` has.
+def _columns(spark: SparkSession, table: str, path: str) -> T.StructType | None:
+    """A silver table's columns: those on record for its name, or else those of its files."""
+    return catalog.registered_schema(spark, SILVER_TABLES[table], path) or stored_schema(spark, path)
+
 
-    Columns come from the batch too, so that a table without any row yet can be registered.
+def _publish(spark: SparkSession, table: str, path: str, written: T.StructType | None = None, fresh: bool = False) -> None:
+    """Makes a silver table's name show the files at ``path``, with all known columns and those just ``written``.
+
+    A ``fresh`` folder holds nothing but what was just written. A table without any row yet can be published too.
     """
-    stored = stored_schema(spark, path)
+    stored = None if fresh else _columns(spark, table, path)
     fields = {f.name.lower(): f for s in (stored, written) if s is not None for f in s.fields}
     partitions = [] if table == "airlines" else [LOAD]
     catalog.create_layers(spark)
     catalog.register(spark, SILVER_TABLES[table], path, T.StructType(list(fields.values())), partitions)
 
 
+def _judge(
+    known: dict[dt.date, FlightLoad], new: dict[dt.date, FlightLoad], max_growth_pct: float
+) -> tuple[dict[dt.date, FlightLoad], list[tuple[dt.date, FlightLoad]], dict[dt.date, str]]:
+    """Judges new flight loads, and all later days again, each against the accepted day before it.
+
+    Returns the load that then counts for each day, the loads with a new verdict, and why new ones were rejected.
+    A day sent again that is rejected keeps its accepted load.
+    """
+    first = min(new)
+    settled = {day: load for day, load in known.items() if day < first}
+    last = _newest(settled)
+    baseline = None if last is None else settled[last].rows
+    changed, reasons = [], {}
+    for day in sorted(new.keys() | {day for day in known if day >= first}):
+        for load in (new.get(day), known.get(day)):
+            if load is None:
+                continue
+            ok, pct = quality.judge_load(baseline, load.rows, max_growth_pct)
+            judged = FlightLoad(load.rows, load.path, ok, load.version)
+            if load is new.get(day) or ok != load.accepted:
+                changed.append((day, judged))
+            if not ok and load is new.get(day):
+                shown = "growth from zero rows" if pct is None else f"{pct:.2f}%"
+                reasons[day] = f"{load.rows} rows against {baseline}, a change of {shown} (limit {max_growth_pct}%)"
+            if ok or day not in settled:
+                settled[day] = judged
+            if ok:
+                baseline = load.rows
+                break
+    return settled, changed, reasons
+
+
+def settle_flights(
+    spark: SparkSession, layout: Layout, new: dict[dt.date, FlightLoad], max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT
+) -> dict[dt.date, str]:
+    """Takes new flight loads on record and publishes the latest accepted day, wherever the new ones lie in time.
+
+    A late day can change the verdict on later ones. All verdicts that are new are audited, rejected loads as
+    ``REJECTED``. A load whose rows aren't written yet is written from its drop when it is to be published.
+    Returns the days rejected among ``new``, with the reason.
+    """
+    settled, changed, reasons = _judge(flight_loads(spark, layout), new, max_growth_pct)
+    newest = _newest(settled)
+    if newest is not None and not path_exists(spark, f"{settled[newest].path}/_SUCCESS"):
+        raw = read_bronze_day(spark, layout, "flights", newest)
+        write(cleaning.clean_flights(raw), settled[newest].path, partition_by=[LOAD], schema_mode="replace")
+    version = next_version(spark, layout.audit, "flights")
+    rows = [
+        ("flights", version + i, quality.WRITE if load.accepted else quality.REJECTED, day, load.rows, load.path)
+        for i, (day, load) in enumerate(changed)
+    ]
+    append_audit_rows(spark, layout.audit, rows)
+    if newest is not None and catalog.registered_schema(spark, SILVER_TABLES["flights"], settled[newest].path) is None:
+        _publish(spark, "flights", settled[newest].path)
+    return reasons
+
+
 def load_flights(
     spark: SparkSession,
     layout: Layout,
@@ -214,17 +319,17 @@ def load_flights(
     raw_day: DataFrame,
     gate: bool = True,
     max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT,
-    publish: bool = True,
     version: int | None = None,
-) -> tuple[int, int]:
-    """Cleans one day of flights into a fresh folder, gates it, audits it and publishes it.
-
-    The row count is observed during the write. An empty batch is refused; a load that grew
-    more than ``max_growth_pct`` over the latest accepted load of an earlier day is audited ``REJECTED`` and
-    raises ``VolumeCheckError`` naming the percentage. Only then is ``silver.flights`` re-pointed
-    at the new folder, so a rejected load never replaces the published table.
-    A caller that is the only writer may pass the next ``version`` to skip reading the audit.
-    Returns ``(version, rows)``.
+) -> int:
+    """Cleans one day of flights into a fresh folder, gates it, audits it and publishes the latest accepted day.
+
+    The row count is observed during the write. An empty batch is refused. A load that grew more than
+    ``max_growth_pct`` over the latest accepted load of an earlier day is audited ``REJECTED`` and raises
+    ``VolumeCheckError`` naming the percentage; it never replaces the published table. A day older than the
+    published one is judged and kept on record in the same way, and the newer day stays published.
+
+    Without ``gate`` the load is only written and audited, under ``version`` if a single writer gives it.
+    Returns the rows written.
     """
     day = _day(load_date)
     path = layout.fresh("flights", day)
@@ -233,32 +338,39 @@ def load_flights(
     )
     if rows == 0:
         raise EmptyBatchError(f"flights load of {day} is empty; the published table is kept")
-    if version is None:
-        version = next_version(spark, layout.audit, "flights")
-    if gate:
-        accepted = _latest_audit(spark, layout, "flights", (quality.WRITE,), before=day)
-        baseline = None if accepted is None else accepted["row_count"]
-        ok, pct = quality.judge_load(baseline, rows, max_growth_pct)
-        if not ok:
-            append_audit(spark, layout.audit, "flights", version, quality.REJECTED, day, rows, path)
-            shown = "growth from zero rows" if pct is None else f"{pct:.2f}%"
-            raise quality.VolumeCheckError(
-                f"flights load of {day} rejected: {rows} rows against {baseline}, a change of {shown} "
-                f"(limit {max_growth_pct}%)"
-            )
-    append_audit(spark, layout.audit, "flights", version, quality.WRITE, day, rows, path)
-    if publish:
-        _publish(spark, "flights", path)
-    return version, rows
-
-
-def _load_day_partition(df: DataFrame, path: str) -> int:
-    """Writes load days as their partitions of an accumulating table, replacing only those days.
-
-    Column types are checked against the stored table first; returns the rows written.
+    if not gate:
+        if version is None:
+            version = next_version(spark, layout.audit, "flights")
+        append_audit(spark, layout.audit, "flights", version, quality.WRITE, day, rows, path)
+        return rows
+    rejected = settle_flights(spark, layout, {day: FlightLoad(rows, path)}, max_growth_pct)
+    if day in rejected:
+        raise quality.VolumeCheckError(f"flights load of {day} rejected: {rejected[day]}")
+    return rows
+
+
+def append_days(df: DataFrame, layout: Layout, table: str) -> int:
+    """Writes load days as their partitions of an accumulating silver table, replacing only those days.
+
+    A column whose type changed is refused before anything is written. New columns show up under
+    the table's name, NULL for older rows. Returns the rows written.
     """
-    check_append_schema(df.schema, stored_schema(df.sparkSession, path))
-    return observed_write(df, path, mode="overwrite", partition_by=[LOAD], dynamic_partitions=True)
+    spark, path = df.sparkSession, layout.silver(table)
+    check_append_schema(df.schema, _columns(spark, table, path))
+    rows = observed_write(df, path, mode="overwrite", partition_by=[LOAD], dynamic_partitions=True)
+    _publish(spark, table, path, df.schema)
+    return rows
+
+
+def _load_accumulating(spark: SparkSession, layout: Layout, load_date, table: str, transform) -> int | None:
+    """Adds the day's cleaned drop to a table that keeps every day; None when no drop landed."""
+    raw = read_bronze_day(spark, layout, table, load_date)
+    if raw is None:
+        return None
+    rows = append_days(transform(raw), layout, table)
+    if rows:
+        _record(spark, layout, table, [_day(load_date)])
+    return rows
 
 
 def load_planes(spark: SparkSession, layout: Layout, load_date) -> int | None:
@@ -266,15 +378,7 @@ def load_planes(spark: SparkSession, layout: Layout, load_date) -> int | None:
 
     Returns the rows written, or None when no drop landed that day.
     """
-    raw = read_bronze_day(spark, layout, "planes", load_date)
-    if raw is None:
-        return None
-    path = layout.silver("planes")
-    planes = cleaning.clean_planes(raw)
-    rows = _load_day_partition(planes, path)
-    _publish(spark, "planes", path, planes.schema)
-    _record(spark, layout, "planes", [_day(load_date)])
-    return rows
+    return _load_accumulating(spark, layout, load_date, "planes", cleaning.clean_planes)
 
 
 def load_carriers(spark: SparkSession, layout: Layout, load_date) -> int | None:
@@ -282,22 +386,14 @@ def load_carriers(spark: SparkSession, layout: Layout, load_date) -> int | None:
 
     Returns the rows written, or None when no drop landed that day.
     """
-    raw = read_bronze_day(spark, layout, "carriers", load_date)
-    if raw is None:
-        return None
-    path = layout.silver("carriers")
-    carriers = cleaning.clean_codes(raw)
-    rows = _load_day_partition(carriers, path)
-    _publish(spark, "carriers", path, carriers.schema)
-    _record(spark, layout, "carriers", [_day(load_date)])
-    return rows
+    return _load_accumulating(spark, layout, load_date, "carriers", cleaning.clean_codes)
 
 
 def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str, table: str, transform) -> int | None:
     """Replaces a lookup that each drop replaces whole (airports, cancellation reasons).
 
     A day without a drop leaves the table as it is rather than emptying it, and so does a drop older
-    than one already loaded.
+    than one already loaded. A drop without rows is not put on record: it is loaded once its rows have come.
     """
     raw = read_bronze_day(spark, layout, dataset, load_date)
     if raw is None:
@@ -306,28 +402,36 @@ def load_snapshot(spark: SparkSession, layout: Layout, load_date, dataset: str,
         _record(spark, layout, dataset, [_day(load_date)])
         return None
     path = layout.fresh(table, _day(load_date))
-    rows = observed_write(transform(raw), path, mode="overwrite", partition_by=[LOAD])
+    cleaned = transform(raw)
+    rows = observed_write(cleaned, path, mode="overwrite", partition_by=[LOAD])
     if rows == 0:
         return 0
     version = next_version(spark, layout.audit, table)
     append_audit(spark, layout.audit, table, version, quality.WRITE, _day(load_date), rows, path)
-    _publish(spark, table, path)
+    _publish(spark, table, path, cleaned.schema, fresh=True)
     _record(spark, layout, dataset, [_day(load_date)])
     return rows
 
 
-def load_airlines(spark: SparkSession, layout: Layout, load_date) -> int | None:
-    """Rebuilds silver airlines from every landed feed page, when a new page landed that day."""
-    if read_bronze_day(spark, layout, "airline_feed", load_date) is None:
-        return None
-    pages = read_bronze_all(spark, layout, "airline_feed")
-    path = layout.fresh("airlines", _day(load_date))
+def rebuild_airlines(spark: SparkSession, layout: Layout, days: set[dt.date]) -> int:
+    """Builds silver airlines from the feed pages of ``days``."""
+    pages = _days(read_bronze_all(spark, layout, "airline_feed"), days)
+    path = layout.fresh("airlines", max(days))
     airlines = cleaning.clean_airlines(pages)
     rows = observed_write(airlines, path, mode="overwrite", fmt="parquet")
     version = next_version(spark, layout.audit, "airlines")
-    append_audit(spark, layout.audit, "airlines", version, quality.WRITE, _day(load_date), rows, path)
-    _publish(spark, "airlines", path, airlines.schema)
-    _record(spark, layout, "airline_feed", [_day(load_date)])
+    append_audit(spark, layout.audit, "airlines", version, quality.WRITE, max(days), rows, path)
+    _publish(spark, "airlines", path, airlines.schema, fresh=True)
+    return rows
+
+
+def load_airlines(spark: SparkSession, layout: Layout, load_date) -> int | None:
+    """Rebuilds silver airlines with the day's feed pages, when any landed that day."""
+    day = _day(load_date)
+    if read_bronze_day(spark, layout, "airline_feed", day) is None:
+        return None
+    rows = rebuild_airlines(spark, layout, loaded_days(spark, layout, "airline_feed") | {day})
+    _record(spark, layout, "airline_feed", [day])
     return rows
 
 
@@ -339,7 +443,7 @@ def rebuild_city(spark: SparkSession, layout: Layout, days: set[dt.date]) -> int
     rows = observed_write(history, path, mode="overwrite", partition_by=[LOAD])
     version = next_version(spark, layout.audit, "city")
     append_audit(spark, layout.audit, "city", version, quality.MERGE, max(days), rows, path)
-    _publish(spark, "city", path, history.schema)
+    _publish(spark, "city", path, history.schema, fresh=True)
     return rows
 
 
@@ -376,7 +480,7 @@ def load_city(spark: SparkSession, layout: Layout, load_date) -> int | None:
     rows = observed_write(merged, path, mode="overwrite", partition_by=[LOAD])
     version = next_version(spark, layout.audit, "city")
     append_audit(spark, layout.audit, "city", version, quality.MERGE, day, rows, path)
-    _publish(spark, "city", path, merged.schema)
+    _publish(spark, "city", path, merged.schema, fresh=True)
     _record(spark, layout, "cities", [day])
     return rows
 
@@ -395,70 +499,114 @@ def run_cleaning(spark: SparkSession, layout: Layout, load_date, max_growth_pct:
     raw = read_bronze_day(spark, layout, "flights", day)
     if raw is None:
         raise EmptyBatchError(f"no flights landed for {day}; the published table is kept")
-    done["flights"] = load_flights(spark, layout, day, raw, gate=True, max_growth_pct=max_growth_pct)[1]
+    done["flights"] = load_flights(spark, layout, day, raw, gate=True, max_growth_pct=max_growth_pct)
     return done
 
 
 def run_dq_checks(spark: SparkSession, layout: Layout, max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT) -> None:
-    """Re-checks the latest accepted flights load against the accepted load of an earlier day."""
-    latest = _latest_audit(spark, layout, "flights", (quality.WRITE,))
-    previous = None if latest is None else _latest_audit(spark, layout, "flights", (quality.WRITE,), before=latest[LOAD])
+    """Re-checks the published flights load against the accepted load of an earlier day."""
+    loads = flight_loads(spark, layout)
+    latest = _newest(loads)
+    previous = None if latest is None else _newest(loads, before=latest)
     if previous is None:
         return
-    ok, pct = quality.judge_load(previous["row_count"], latest["row_count"], max_growth_pct)
+    ok, pct = quality.judge_load(loads[previous].rows, loads[latest].rows, max_growth_pct)
     if not ok:
         shown = "growth from zero rows" if pct is None else f"{pct:.2f}%"
-        raise quality.VolumeCheckError(f"accepted flights load version {latest['version']} changed by {shown}")
+        raise quality.VolumeCheckError(f"accepted flights load of {latest} changed by {shown}")
+
+
+def _gold_inputs(spark: SparkSession, layout: Layout) -> str:
+    """Tells one state of gold's inputs from another: the flights load and the lookup drops loaded so far."""
+    days = [sorted(map(str, loaded_days(spark, layout, dataset))) for dataset in ("carriers", "planes")]
+    return hashlib.sha256(repr((current_path(spark, layout, "flights"), days)).encode()).hexdigest()[:12]
+
+
+def add_gold_days(flights: DataFrame, carriers: DataFrame, planes: DataFrame, gold_days: str, name: str = GOLD_TABLE) -> None:
+    """Adds the load days of ``flights`` to a gold table that keeps all days, each replacing only its own rows.
+
+    ``carriers`` and ``planes`` are versions (``reporting.carrier_versions``, ``reporting.plane_versions``): a flight
+    takes what was known on its load day. The table lies under ``gold_days`` in parts (``tarmac.sources.parts``).
+    """
+    spark = flights.sparkSession
+    number = parts.write_parts(reporting.flight_report_as_of(flights, carriers, planes), gold_days, schemas.GOLD_PARTITIONS)
+    folders = parts.part_folders(spark, gold_days)
+    known = catalog.registered_schema(spark, name, gold_days) is not None
+    if known:
+        folders = {day: path for day, path in folders.items() if f"/{parts.WRITE}={number:010d}/" in path}
+        for day, path in folders.items():
+            catalog.set_partitions(spark, name, _fly_dates(spark, {day: path}), within=day)
+    else:
+        register_gold_days(spark, gold_days, name)
+
+
+def _fly_dates(spark: SparkSession, days: dict[str, str]) -> dict[str, str]:
+    """Folders of the flight dates within load days."""
+    return {f"{day}/{date}": path for day, folder in days.items() for date, path in catalog.leaf_folders(spark, folder, 1).items()}
+
+
+def register_gold_days(spark: SparkSession, gold_days: str, name: str = GOLD_TABLE) -> None:
+    """Makes ``name`` show a gold table that keeps all days."""
+    catalog.create_layers(spark)
+    folders = _fly_dates(spark, parts.part_folders(spark, gold_days))
+    catalog.register(spark, name, gold_days, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS, folders=folders)
 
 
 def run_transform(spark: SparkSession, layout: Layout, load_date=None, incremental: bool = False) -> None:
     """Builds gold from the published silver tables and publishes ``gold.reporting``.
 
     By default the whole table is replaced: it is written to a fresh folder and published when
-    complete, so that a failed write leaves the old table readable. With ``incremental`` only the
-    partitions of ``load_date`` are rewritten and every other partition is left untouched.
+    complete, so that a failed write leaves the old table readable. With ``incremental`` the accepted
+    flights of ``load_date`` are added to the days that the table holds already.
     """
     catalog.create_layers(spark)
-    flights = spark.table(SILVER_TABLES["flights"])
+    carriers, planes = spark.table(SILVER_TABLES["carriers"]), spark.table(SILVER_TABLES["planes"])
+    version = next_version(spark, layout.audit, GOLD)
+    day = None if load_date is None else _day(load_date)
     if incremental:
-        if load_date is None:
+        if day is None:
             raise ValueError("an incremental refresh needs a load date")
-        flights = flights.where(F.col(LOAD) == F.lit(_day(load_date)))
-    report = reporting.flight_report(
-        flights,
-        spark.table(SILVER_TABLES["carriers"]),
-        spark.table(SILVER_TABLES["planes"]),
-        spark.table(SILVER_TABLES["cancellation"]) if spark.catalog.tableExists(SILVER_TABLES["cancellation"]) else None,
-    )
-    path = current_path(spark, layout, GOLD) if incremental else None
-    if path is not None:
-        replace_day(report, path, _day(load_date), "fly_date")
-    else:
-        path = f"{layout.gold}/{uuid.uuid4().hex[:12]}"
-        balanced = report.hint("rebalance", *schemas.GOLD_PARTITIONS)
-        rows = observed_write(balanced, path, mode="overwrite", partition_by=schemas.GOLD_PARTITIONS)
-        day = None if load_date is None else _day(load_date)
-        append_audit(spark, layout.audit, GOLD, next_version(spark, layout.audit, GOLD), quality.WRITE, day, rows, path)
+        load = flight_loads(spark, layout).get(day)
+        if load is None or not load.accepted:
+            raise EmptyBatchError(f"no accepted flights of {day}; the gold table is kept")
+        flights = spark.read.option("basePath", load.path).parquet(load.path)
+        add_gold_days(flights, reporting.carrier_versions(carriers), reporting.plane_versions(planes), layout.gold_days)
+        append_audit(spark, layout.audit, GOLD, version, quality.WRITE, day, load.rows, layout.gold_days)
+        return
+    path = f"{layout.gold}/{_gold_inputs(spark, layout)}-{uuid.uuid4().hex[:12]}"
+    report = reporting.flight_report(spark.table(SILVER_TABLES["flights"]), carriers, planes)
+    balanced = report.hint("rebalance", *schemas.GOLD_PARTITIONS)
+    rows = observed_write(balanced, path, mode="overwrite", partition_by=schemas.GOLD_PARTITIONS)
+    append_audit(spark, layout.audit, GOLD, version, quality.WRITE, day, rows, path)
     catalog.declare_partitioned_table(spark, GOLD_TABLE, path, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
 
 
 def setup_environment(spark: SparkSession, layout: Layout) -> list[str]:
     """Creates the layer databases, drops stale table names (files are kept) and registers the tables found.
 
-    Tables replaced on every load are registered at the folder the audit table names as current;
-    accumulating tables at their fixed folders. Returns the names registered.
+    A name is stale when it stands for other files than this deployment's. Tables replaced on every load are
+    registered at the folder the audit table names as current, accumulating tables at their fixed folders.
+    Returns the names that now show a table.
     """
     catalog.create_layers(spark)
-    catalog.drop_tables(spark, [*SILVER_TABLES.values(), CITY_CHANGES_TABLE, GOLD_TABLE])
+    catalog.drop_tables(spark, [CITY_CHANGES_TABLE])
+    paths = {t: layout.silver(t) if t in ACCUMULATING else current_path(spark, layout, t) for t in SILVER_TABLES}
+    gold = current_path(spark, layout, GOLD)
     registered = []
-    for table, name in SILVER_TABLES.items():
-        path = layout.silver(table) if table in ("planes", "carriers") else current_path(spark, layout, table)
-        if path is not None and stored_schema(spark, path) is not None:
-            _publish(spark, table, path)
+    for name, path in [*((SILVER_TABLES[t], path) for t, path in paths.items()), (GOLD_TABLE, gold)]:
+        if path is not None and catalog.registered_schema(spark, name, path) is not None:
             registered.append(name)
-    gold = current_path(spark, layout, GOLD)
-    if gold is not None:
-        catalog.declare_partitioned_table(spark, GOLD_TABLE, gold, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
+        else:
+            catalog.drop_tables(spark, [name])
+    for table, path in paths.items():
+        if SILVER_TABLES[table] not in registered and path is not None and stored_schema(spark, path) is not None:
+            _publish(spark, table, path)
+            registered.append(SILVER_TABLES[table])
+    if gold is not None and GOLD_TABLE not in registered:
+        if gold == layout.gold_days:
+            register_gold_days(spark, gold)
+        else:
+            catalog.declare_partitioned_table(spark, GOLD_TABLE, gold, schemas.GOLD_DDL, schemas.GOLD_PARTITIONS)
         registered.append(GOLD_TABLE)
     return registered
 
@@ -472,12 +620,13 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     layout = Layout(root)
     frames = {}
     for table, name in SILVER_TABLES.items():
-        path = layout.silver(table) if table in ("planes", "carriers") else current_path(spark, layout, table)
+        path = layout.silver(table) if table in ACCUMULATING else current_path(spark, layout, table)
         if path is not None and path_exists(spark, path):
             frames[name] = spark.read.parquet(path)
     gold = current_path(spark, layout, GOLD)
     if gold is not None:
-        frames[GOLD_TABLE] = read(spark, gold, "parquet", schemas.GOLD_DDL)
+        days = gold == layout.gold_days
+        frames[GOLD_TABLE] = parts.read_parts(spark, gold, schemas.GOLD_DDL) if days else read(spark, gold, "parquet", schemas.GOLD_DDL)
     return frames
 
 
@@ -529,30 +678,30 @@ def catch_up(
     scheduler that moves on to the next day after a rejected flights load:
 
     - planes and carriers get every pending day's partition in one write;
-    - airport and cancellation end as their latest drop;
-    - flights of pending days are counted in one aggregation. All days are judged again in order, since
-      a late day can change the verdict on later ones; days with a new verdict get an audit row, and
-      the latest accepted day is published;
-    - the city history is built from all loads in one shuffle;
-    - airlines and gold are rebuilt once.
+    - airport and cancellation end as their latest drop that has rows;
+    - flights of pending days are counted in one aggregation, and judged together with the days after them;
+      only the latest accepted day is written and published;
+    - the city history is built from all loads in one shuffle, and airlines from all pages;
+    - gold is rebuilt once, if flights, carriers or planes changed.
 
     A dataset's days are put on record after its table is published, so a run that stops anywhere is
-    completed by the next. Returns the load-audit table.
+    completed by the next. Drops without rows are not put on record. A run without new drops changes nothing.
+    Returns the load-audit table.
     """
     layout = Layout(root)
     setup_environment(spark, layout)
     until = dt.date.max if through is None else _day(through)
 
     def pending(dataset: str) -> set[dt.date]:
-        return {d for d in landed_days(spark, layout, dataset) - loaded_days(spark, layout, dataset) if d <= until}
+        """Landed days with rows that are not on record."""
+        days = {d for d in landed_days(spark, layout, dataset) - loaded_days(spark, layout, dataset) if d <= until}
+        rows = _days(read_bronze_all(spark, layout, dataset), days)
+        return set() if rows is None else {r[0] for r in rows.select(LOAD).distinct().collect()}
 
     for dataset, transform in (("planes", cleaning.clean_planes), ("carriers", cleaning.clean_codes)):
         days = pending(dataset)
-        rows = _days(read_bronze_all(spark, layout, dataset), days)
-        if rows is not None:
-            cleaned = transform(rows)
-            _load_day_partition(cleaned, layout.silver(dataset))
-            _publish(spark, dataset, layout.silver(dataset), cleaned.schema)
+        if days:
+            append_days(transform(_days(read_bronze_all(spark, layout, dataset), days)), layout, dataset)
             _record(spark, layout, dataset, days)
 
     for dataset, table, transform in (
@@ -564,58 +713,48 @@ def catch_up(
             load_snapshot(spark, layout, max(days), dataset, table, transform)
             _record(spark, layout, dataset, days)
 
-    days = pending("airline_feed")
-    if days:
-        load_airlines(spark, layout, max(days))
-        _record(spark, layout, "airline_feed", days)
-
-    days = pending("cities")
-    if days:
-        rebuild_city(spark, layout, loaded_days(spark, layout, "cities") | days)
-        _record(spark, layout, "cities", days)
+    for dataset, rebuild in (("airline_feed", rebuild_airlines), ("cities", rebuild_city)):
+        days = pending(dataset)
+        if days:
+            rebuild(spark, layout, loaded_days(spark, layout, dataset) | days)
+            _record(spark, layout, dataset, days)
 
-    audited = (
-        read_audit(spark, layout.audit)
-        .where("table_name = 'flights'")
-        .groupBy(LOAD)
-        .agg(F.max_by(F.struct("row_count", "operation"), "version").alias("last"))
-        .select(LOAD, "last.row_count", "last.operation")
-        .collect()
-    )
-    known = {r[LOAD]: r["operation"] for r in audited}
-    days = {d for d in landed_days(spark, layout, "flights") - known.keys() if d <= until}
+    days = {d for d in landed_days(spark, layout, "flights") - flight_loads(spark, layout).keys() if d <= until}
     flights = _days(read_bronze_all(spark, layout, "flights"), days)
     if flights is not None:
-        counts = flights.groupBy(LOAD).agg(F.count(F.lit(1)).alias("row_count"))
-        before = spark.createDataFrame([(r[LOAD], r["row_count"]) for r in audited], f"{LOAD} date, row_count long")
-        both = counts.unionByName(before).withColumn("table_name", F.lit("flights"))
-        verdicts = quality.gate_loads(both, ["table_name"], LOAD, "row_count", max_growth_pct).orderBy(LOAD).collect()
-        operations = {v[LOAD]: quality.WRITE if v["status"] == quality.ACCEPTED else quality.REJECTED for v in verdicts}
-        changed = [v for v in verdicts if known.get(v[LOAD]) != operations[v[LOAD]]]
-        last = max((day for day, operation in operations.items() if operation == quality.WRITE), default=None)
-        path = None
-        if last is not None and any(v[LOAD] == last for v in changed):
-            path = layout.fresh("flights", last)
-            write(
-                cleaning.clean_flights(read_bronze_day(spark, layout, "flights", last)),
-                path,
-                mode="overwrite",
-                partition_by=[LOAD],
-                schema_mode="replace",
-            )
-        elif last is not None:  # the published day stays, and stays the last one audited with a folder
-            path = current_path(spark, layout, "flights")
-            changed = [v for v in changed if v[LOAD] != last] + [v for v in verdicts if v[LOAD] == last]
-        version = next_version(spark, layout.audit, "flights")
-        rows = [
-            ("flights", version + i, operations[v[LOAD]], v[LOAD], v["row_count"], path if v[LOAD] == last else None)
-            for i, v in enumerate(changed)
-        ]
-        append_audit_rows(spark, layout.audit, rows)
-        if path is not None:
-            _publish(spark, "flights", path)
-
-    if spark.catalog.tableExists(SILVER_TABLES["flights"]) and spark.catalog.tableExists(SILVER_TABLES["carriers"]):
-        if spark.catalog.tableExists(SILVER_TABLES["planes"]):
+        counts = flights.groupBy(LOAD).count().collect()  # one row per day
+        new = {r[LOAD]: FlightLoad(r["count"], layout.fresh("flights", r[LOAD])) for r in counts}
+        if new:
+            settle_flights(spark, layout, new, max_growth_pct)
+
+    if all(spark.catalog.tableExists(SILVER_TABLES[table]) for table in ("flights", "carriers", "planes")):
+        gold = current_path(spark, layout, GOLD)
+        if gold is None or not gold.startswith(f"{layout.gold}/{_gold_inputs(spark, layout)}-"):
             run_transform(spark, layout)
     return read_audit(spark, layout.audit)
+
+
+# The silver table that each dataset's drops go to.
+TABLE_OF = {"airports": "airport", "cancellations": "cancellation", "cities": "city", "airline_feed": "airlines"}
+
+
+def drop_report(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every drop on record: ``dataset``, ``dw_load_date``, ``status`` and ``rows_kept``.
+
+    ``status`` is the final verdict (only flights can be ``REJECTED``); ``rows_kept`` counts the rows that the published
+    silver table still holds of the day, 0 where a later drop replaced them.
+    """
+    layout = Layout(root)
+    drops = [(d, day, quality.ACCEPTED) for d in BRONZE for day in loaded_days(spark, layout, d)]
+    drops += [
+        ("flights", day, quality.ACCEPTED if load.accepted else quality.REJECTED) for day, load in flight_loads(spark, layout).items()
+    ]
+    report = spark.createDataFrame(drops, f"{DROPS_DDL}, status string")
+    tables = published_tables(spark, root)
+    kept = spark.createDataFrame([], f"{DROPS_DDL}, rows_kept long")
+    for dataset in BRONZE:
+        table = tables.get(SILVER_TABLES[TABLE_OF.get(dataset, dataset)])
+        if table is not None:
+            counts = table.groupBy(LOAD).agg(F.count(F.lit(1)).alias("rows_kept"))
+            kept = kept.unionByName(counts.withColumn("dataset", F.lit(dataset)))
+    return report.join(kept, ["dataset", LOAD], "left").withColumn("rows_kept", F.coalesce("rows_kept", F.lit(0).cast("long")))

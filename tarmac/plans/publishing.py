@@ -91,7 +91,7 @@ def load_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = read(spark, by_day, "parquet", schemas.FLIGHTS_RAW)
     days = [r[0] for r in raw.select(LOAD).distinct().orderBy(LOAD).collect()]
     for version, day in enumerate(days, start=1):
-        daily.load_flights(spark, layout, day, raw.where(F.col(LOAD) == F.lit(day)), gate=False, publish=False, version=version)
+        daily.load_flights(spark, layout, day, raw.where(F.col(LOAD) == F.lit(day)), gate=False, version=version)
     return read_audit(spark, layout.audit).select("table_name", "version", "operation", LOAD, "row_count")
 
 

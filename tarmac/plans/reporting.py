@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import schemas
 from tarmac.operators.dedupe import latest_per_key
-from tarmac.operators.lookup import DEFAULT_BROADCAST_BYTES, lookup
+from tarmac.operators.lookup import DEFAULT_BROADCAST_BYTES, lookup, lookup_versions
 from tarmac.plans import cleaning
 
 
@@ -79,6 +79,34 @@ def flight_report(
     return fact.select(*schemas.GOLD_COLUMNS, *[c for c in OPTIONAL_COLUMNS if c in extra_columns])
 
 
+def flight_report_as_of(
+    flights: DataFrame, carriers: DataFrame, planes: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Gold rows in which each flight has the airline name and aircraft attributes known on its own load day.
+
+    ``carriers`` and ``planes`` are versions of the silver lookups (``carrier_versions``, ``plane_versions``). Drops later
+    than a flight's load day don't change its row, so a day's rows are the same whenever they are built.
+    """
+    fact = flights.withColumnRenamed("TailNum", "Tail_Num")
+    day = schemas.LOAD_DATE
+    names = {"Description": "Airline_Name"}
+    fact = lookup(fact, carriers, "UniqueCarrier", "Code", names, max_broadcast_bytes, on_day=day)
+    fact = lookup(
+        fact, planes, "Tail_Num", "tailnum", schemas.PLANE_ATTRIBUTES, max_broadcast_bytes, TAIL_PLACEHOLDERS, on_day=day
+    )
+    return fact.select(*schemas.GOLD_COLUMNS)
+
+
+def carrier_versions(carriers: DataFrame) -> DataFrame:
+    """Each carrier code's name over time, from the accumulated silver carriers."""
+    return lookup_versions(carriers, "Code", ["Description"])
+
+
+def plane_versions(planes: DataFrame) -> DataFrame:
+    """Each tail number's attributes over time, from the accumulated silver planes."""
+    return lookup_versions(planes, "tailnum", schemas.PLANE_ATTRIBUTES)
+
+
 def run_flight_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gold rows for every load day of the raw folder."""
     return flight_report(

@@ -54,6 +54,26 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, sorted."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return sorted(s.getPath().toString() for s in found or [])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as the catalog stores locations."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller made itself in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
@@ -67,8 +87,6 @@ def passing_scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """
     path = scratch_dir(spark, name)
     yield path
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    delete_folder(spark, path)
     gc.collect()
-    jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
