@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.functions import bad_hhmm, date_from_parts
+from tarmac.operators.changes import new_rows
 from tarmac.operators.lookup import lookup
-from tarmac.plans import cleaning, reporting
+from tarmac.plans import cleaning, lookups, reporting
 from tarmac.sources.readers import raw_table
 
 ON_TIME_MINUTES = 15  # an arrival less than 15 minutes late is on time
@@ -187,6 +188,86 @@ def aircraft_chain_breaks(flights: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
+    """Runs of two or more late legs that one aircraft flies in a row on a day, and the minutes passed on.
+
+    Legs are first reduced to one per aircraft and departure minute, so repeats change nothing and a day's window
+    holds at most one row per minute, however many legs a placeholder tail number collects. A late leg
+    belongs to the run that began after the last leg in time.
+    """
+    legs = (
+        flights.where(
+            (F.col("Cancelled") == 0) & F.col("TailNum").isNotNull() & F.col("fly_date").isNotNull() & F.col("DepTime").isNotNull()
+        )
+        .groupBy("TailNum", "fly_date", "DepTime")
+        .agg(F.max("ArrDelay").alias("delay"), F.max("LateAircraftDelay").alias("passed"))
+        .withColumn("late", F.coalesce(F.col("delay") >= ON_TIME_MINUTES, F.lit(False)))
+    )
+    day = Window.partitionBy("TailNum", "fly_date").orderBy("DepTime")
+    runs = legs.select(
+        "*",
+        F.sum(F.when(F.col("late"), 0).otherwise(1)).over(day).alias("run"),
+        F.lag("late", 1, False).over(day).alias("follows"),
+    )
+    return (
+        runs.where("late")
+        .groupBy("TailNum", "fly_date", "run")
+        .agg(
+            F.min("DepTime").alias("first_dep"),
+            F.max("DepTime").alias("last_dep"),
+            F.count(F.lit(1)).alias("legs"),
+            F.min_by("delay", "DepTime").alias("first_delay"),
+            F.max_by("delay", "DepTime").alias("last_delay"),
+            F.sum(F.when(F.col("follows"), F.coalesce("passed", F.lit(0))).otherwise(0)).alias("passed_on_minutes"),
+        )
+        .where("legs > 1")
+        .drop("run")
+    )
+
+
+def airport_traffic_report(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Departures, arrivals and mean delays per airport, with its city, country and name.
+
+    ``airports`` is the current airport lookup. Flights are first added up per route, so that only routes
+    are counted at both ends. Airports without flights follow with counts of 0.
+    """
+    flown, landed = F.col("Cancelled") == 0, (F.col("Cancelled") == 0) & (F.col("Diverted") == 0)
+    routes = flights.groupBy("Origin", "Dest").agg(
+        _count_if(flown).alias("departures"),
+        _count_if(F.col("Cancelled") == 1).alias("cancelled"),
+        _count_if(landed).alias("arrivals"),
+        _count_if(flown & (F.col("Diverted") == 1)).alias("diverted"),
+        F.sum(F.when(flown, F.col("DepDelay"))).alias("dep_delay"),
+        F.count(F.when(flown, F.col("DepDelay"))).alias("dep_measured"),
+        F.sum(F.when(landed, F.col("ArrDelay"))).alias("arr_delay"),
+        F.count(F.when(landed, F.col("ArrDelay"))).alias("arr_measured"),
+    )
+    outbound = ["departures", "cancelled", "dep_delay", "dep_measured"]
+    inbound = ["arrivals", "diverted", "arr_delay", "arr_measured"]
+    ends = F.array(
+        *[
+            F.struct(F.col(end).alias("airport"), *[F.when(F.lit(c in own), F.col(c)).alias(c) for c in outbound + inbound])
+            for end, own in (("Origin", outbound), ("Dest", inbound))
+        ]
+    )
+    traffic = routes.select(F.inline(ends)).groupBy("airport").agg(*[_sum_or_zero(c).alias(c) for c in outbound + inbound])
+    known = airports.select(F.col("Code").alias("airport"), "City", "Country", "Airport_Name")
+    named = lookup(traffic, known, "airport", "airport", ["City", "Country", "Airport_Name"])
+    idle = new_rows(known, traffic, ["airport"]).select("*", *[F.lit(0).cast("long").alias(c) for c in outbound + inbound])
+    return named.unionByName(idle).select(
+        "airport",
+        "City",
+        "Country",
+        "Airport_Name",
+        "departures",
+        "cancelled",
+        "arrivals",
+        "diverted",
+        F.try_divide(F.col("dep_delay").cast("double"), F.col("dep_measured")).alias("avg_dep_delay"),
+        F.try_divide(F.col("arr_delay").cast("double"), F.col("arr_measured")).alias("avg_arr_delay"),
+    )
+
+
 def overnight_legs(flights: DataFrame) -> DataFrame:
     """Legs per carrier and day with both clocks known, and those whose arrival clock precedes departure."""
     return (
@@ -439,6 +520,14 @@ def run_aircraft_chain_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     return aircraft_chain_breaks(cleaning.report_flights(spark, raw_dir))
 
 
+def run_aircraft_delay_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return aircraft_delay_chains(cleaning.report_flights(spark, raw_dir))
+
+
+def run_airport_traffic_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return airport_traffic_report(cleaning.report_flights(spark, raw_dir), lookups.run_airport_current(spark, raw_dir))
+
+
 def run_overnight_legs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return overnight_legs(cleaning.report_flights(spark, raw_dir))
 
@@ -679,3 +768,38 @@ LEFT JOIN planes p ON p.tailnum = f.TailNum
 LEFT JOIN codes k ON k.Code = f.CancellationCode
 GROUP BY f.dw_load_date
 """
+
+AIRCRAFT_DELAY_CHAINS_SQL = _WITH_FLIGHTS + """
+, legs AS (
+    SELECT TailNum, fly_date, DepTime, max(ArrDelay) AS delay, max(LateAircraftDelay) AS passed,
+           coalesce(max(ArrDelay) >= 15, false) AS late
+    FROM clean_flights
+    WHERE Cancelled = 0 AND TailNum IS NOT NULL AND fly_date IS NOT NULL AND DepTime IS NOT NULL
+    GROUP BY ALL
+), placed AS (
+    SELECT *, row_number() OVER day AS place FROM legs WINDOW day AS (PARTITION BY TailNum, fly_date ORDER BY DepTime)
+), late_legs AS (
+    SELECT *, place - row_number() OVER (PARTITION BY TailNum, fly_date ORDER BY DepTime) AS run FROM placed WHERE late
+)
+SELECT TailNum, fly_date, min(DepTime) AS first_dep, max(DepTime) AS last_dep, count(*) AS legs,
+       arg_min(delay, DepTime) AS first_delay, arg_max(delay, DepTime) AS last_delay,
+       sum(coalesce(passed, 0)) - coalesce(arg_min(coalesce(passed, 0), DepTime), 0) AS passed_on_minutes
+FROM late_legs GROUP BY TailNum, fly_date, run HAVING count(*) > 1
+"""
+
+AIRPORT_TRAFFIC_REPORT_SQL = _WITH_FLIGHTS + f"""
+, known AS ({lookups.AIRPORT_CURRENT_SQL}),
+codes AS (SELECT Origin AS airport FROM clean_flights UNION SELECT Dest FROM clean_flights UNION SELECT Code FROM known)
+SELECT c.airport, k.City, k.Country, k.Airport_Name, coalesce(o.departures, 0) AS departures,
+       coalesce(o.cancelled, 0) AS cancelled, coalesce(d.arrivals, 0) AS arrivals, coalesce(d.diverted, 0) AS diverted,
+       o.avg_dep_delay, d.avg_arr_delay
+FROM codes c
+LEFT JOIN known k ON k.Code = c.airport
+LEFT JOIN (SELECT Origin, count(*) FILTER (WHERE Cancelled = 0) AS departures, count(*) FILTER (WHERE Cancelled = 1) AS cancelled,
+                  avg(DepDelay) FILTER (WHERE Cancelled = 0) AS avg_dep_delay
+           FROM clean_flights GROUP BY Origin) o ON o.Origin = c.airport
+LEFT JOIN (SELECT Dest, count(*) FILTER (WHERE Cancelled = 0 AND Diverted = 0) AS arrivals,
+                  count(*) FILTER (WHERE Cancelled = 0 AND Diverted = 1) AS diverted,
+                  avg(ArrDelay) FILTER (WHERE Cancelled = 0 AND Diverted = 0) AS avg_arr_delay
+           FROM clean_flights GROUP BY Dest) d ON d.Dest = c.airport
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.functions import description_has_extra_parts
 from tarmac.operators.dedupe import duplicate_keys
-from tarmac.plans import cleaning
+from tarmac.plans import cleaning, reporting
 from tarmac.sources.readers import raw_table
 
 LOAD = schemas.LOAD_DATE
@@ -137,6 +137,34 @@ def airline_directory(airlines: DataFrame) -> DataFrame:
     )
 
 
+def airline_code_match(carriers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every airline code of the carrier lookup or the airline feed: who knows it, and whether the names agree.
+
+    ``carriers`` has one row per ``Code``; ``feed`` is the landed feed, whose missing codes match nothing. Names are
+    compared without regard to case and outer spaces.
+    """
+    entries = feed.select(F.inline("response")).where("iata_code is not null")
+    named = entries.groupBy("iata_code").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    joined = carriers.select("Code", "Description").join(named, F.col("Code") == F.col("iata_code"), "full")
+
+    def plain(name):
+        return F.lower(F.trim(name))
+
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    agrees = F.exists(names, lambda name: plain(name) == plain(F.col("Description")))
+    return joined.select(
+        F.coalesce("Code", "iata_code").alias("code"),
+        F.when(F.col("iata_code").isNull(), "carriers").when(F.col("Code").isNull(), "feed").otherwise("both").alias("source"),
+        F.col("Description").alias("carrier_name"),
+        names.alias("feed_names"),
+        F.when(F.col("Description").isNotNull() & (F.size(names) > 0), agrees).alias("same_name"),
+    )
+
+
+def run_airline_code_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return airline_code_match(reporting.run_latest_carriers(spark, raw_dir), raw_table(spark, raw_dir, "airline_feed"))
+
+
 def run_carrier_duplicate_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return carrier_duplicate_codes(cleaning.silver_carriers(spark, raw_dir))
 
@@ -266,3 +294,17 @@ SELECT iata_code, icao_code, name, min(dw_load_date) AS first_seen, max(dw_load_
 FROM ({cleaning.CLEAN_AIRLINES_SQL})
 GROUP BY iata_code, icao_code, name
 """
+
+AIRLINE_CODE_MATCH_SQL = f"""
+WITH carriers AS ({reporting.LATEST_CARRIERS_SQL}),
+feed AS (
+    SELECT e.iata_code AS code, coalesce(list_sort(list(DISTINCT e.name) FILTER (WHERE e.name IS NOT NULL)), []) AS names
+    FROM (SELECT unnest(response) AS e FROM airline_feed) WHERE e.iata_code IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(c.Code, f.code) AS code,
+       CASE WHEN f.code IS NULL THEN 'carriers' WHEN c.Code IS NULL THEN 'feed' ELSE 'both' END AS source,
+       c.Description AS carrier_name, coalesce(f.names, []) AS feed_names,
+       CASE WHEN c.Description IS NOT NULL AND len(f.names) > 0
+            THEN list_contains(list_transform(f.names, lambda n: lower(trim(n))), lower(trim(c.Description))) END AS same_name
+FROM carriers c FULL JOIN feed f ON f.code = c.Code
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import schemas
-from tarmac.plans import city, cleaning, daily, reporting
-from tarmac.sources import catalog
+from tarmac.operators.quality import ACCEPTED
+from tarmac.plans import city, cleaning, daily, history, reporting
+from tarmac.sources import catalog, parts
 from tarmac.sources.readers import raw_table, read
 from tarmac.sources.workspace import scratch_dir
 from tarmac.sources.writers import read_audit, replace_day, write
@@ -119,3 +120,87 @@ def refresh_gold_day(spark: SparkSession, raw_dir: str, gold_path: str, load_dat
     flights = cleaning.clean_flights(raw_table(spark, raw_dir, "flight_legs").where(F.col(LOAD) == F.lit(load_date)))
     day_rows = reporting.flight_report(flights, cleaning.silver_carriers(spark, raw_dir), cleaning.silver_planes(spark, raw_dir))
     replace_day(day_rows, gold_path, load_date, "fly_date")
+
+
+def gold_history_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A gold table that gains each accepted load day in turn and keeps the days before it as they are.
+
+    Days are judged by the volume gate first. A flight takes the carrier and aircraft data known on its own
+    load day. Returns the whole table after the last day.
+    """
+    gold = f"{scratch_dir(spark, 'gold-history')}/reporting"
+    by_day = scratch_dir(spark, "flights-by-day")
+    write(raw_table(spark, raw_dir, "flight_legs").hint("rebalance", LOAD), by_day, partition_by=[LOAD])
+    raw = read(spark, by_day, "parquet", schemas.FLIGHTS_RAW)
+    versions = {}
+    for name, rows in (
+        ("carriers", reporting.carrier_versions(cleaning.silver_carriers(spark, raw_dir))),
+        ("planes", reporting.plane_versions(cleaning.silver_planes(spark, raw_dir))),
+    ):
+        path = scratch_dir(spark, f"{name}-versions")
+        write(rows, path)
+        versions[name] = spark.read.parquet(path)
+    gate = history.flights_volume_gate(raw).where(F.col("status") == ACCEPTED)
+    for day in sorted(r[0] for r in gate.select(LOAD).collect()):
+        flights = cleaning.clean_flights(raw.where(F.col(LOAD) == F.lit(day)))
+        daily.add_gold_days(flights, versions["carriers"], versions["planes"], gold)
+    return parts.read_parts(spark, gold, schemas.GOLD_DDL).select(*schemas.GOLD_COLUMNS)
+
+
+# From this drop on the registry's build year is kept.
+YEAR_FROM = dt.date(2024, 4, 15)
+
+
+def planes_table_new_column(spark: SparkSession, raw_dir: str, year_from: dt.date = YEAR_FROM) -> DataFrame:
+    """Silver planes, named while still empty, then appended drop by drop; later drops bring ``year``.
+
+    The new column shows up under the table's name with the first drop that has it, NULL for older rows.
+    """
+    layout = daily.Layout(scratch_dir(spark, "planes-growing"))
+    raw = raw_table(spark, raw_dir, "plane_registry")
+    name = daily.SILVER_TABLES["planes"]
+    catalog.create_layers(spark)
+    catalog.register(spark, name, layout.silver("planes"), cleaning.clean_planes(raw).schema, [LOAD])
+    for day in sorted(r[0] for r in raw.select(LOAD).distinct().collect()):
+        drop = cleaning.clean_planes(raw.where(F.col(LOAD) == F.lit(day)), keep_year=day >= year_from)
+        daily.append_days(drop, layout, "planes")
+    return spark.table(name)
+
+
+GOLD_HISTORY_TABLE_WITHOUT_ROW_ID_SQL = f"""
+WITH RECURSIVE counts AS (
+    SELECT dw_load_date AS day, count(*) AS n, row_number() OVER (ORDER BY dw_load_date) AS i
+    FROM flight_legs GROUP BY dw_load_date
+), gate AS (
+    SELECT i, day, true AS ok, n AS baseline FROM counts WHERE i = 1
+    UNION ALL
+    SELECT c.i, c.day, (c.n - g.baseline) * 100.0 / g.baseline <= 10,
+           CASE WHEN (c.n - g.baseline) * 100.0 / g.baseline <= 10 THEN c.n ELSE g.baseline END
+    FROM gate g JOIN counts c ON c.i = g.i + 1
+), carriers AS (
+    SELECT Code, dw_load_date, max(Description) AS Description FROM ({cleaning.CLEAN_CARRIERS_SQL}) GROUP BY ALL
+), planes AS (
+    SELECT * FROM ({cleaning.CLEAN_PLANES_SQL})
+    QUALIFY row_number() OVER (
+        PARTITION BY tailnum, dw_load_date
+        ORDER BY type DESC NULLS LAST, manufacturer DESC NULLS LAST, issue_date DESC NULLS LAST, model DESC NULLS LAST,
+                 status DESC NULLS LAST, aircraft_type DESC NULLS LAST, engine_type DESC NULLS LAST) = 1
+)
+SELECT f.FlightNum, f.TailNum AS Tail_Num, f.Origin, f.Dest, f.fly_date, f.DepTime, f.CRSDepTime, f.ArrTime,
+       f.CRSArrTime, f.UniqueCarrier, f.Distance, f.Cancelled, f.CancellationCode, f.Diverted, f.CarrierDelay,
+       f.WeatherDelay, f.NASDelay, f.SecurityDelay, f.LateAircraftDelay, c.Description AS Airline_Name,
+       p.type, p.manufacturer, p.issue_date, p.model, p.status, p.aircraft_type, p.engine_type, f.dw_load_date
+FROM ({cleaning.CLEAN_FLIGHTS_WITHOUT_ROW_ID_SQL}) f
+JOIN gate g ON g.day = f.dw_load_date AND g.ok
+ASOF LEFT JOIN carriers c ON c.Code = f.UniqueCarrier AND c.dw_load_date <= f.dw_load_date
+ASOF LEFT JOIN planes p ON p.tailnum = f.TailNum AND p.dw_load_date <= f.dw_load_date
+"""
+
+PLANES_TABLE_NEW_COLUMN_SQL = f"""
+SELECT tailnum, type, coalesce(manufacturer, 'Unknown') AS manufacturer,
+       coalesce(issue_date, '9999-12-31') AS issue_date, coalesce(model, 'Unknown') AS model,
+       coalesce(status, 'Unknown') AS status, aircraft_type, coalesce(engine_type, 'Unknown') AS engine_type,
+       CASE WHEN dw_load_date >= DATE '{YEAR_FROM}' THEN year END AS year, dw_load_date
+FROM plane_registry
+WHERE tailnum IS NOT NULL AND tailnum <> '#Classification:'
+"""

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import analytics
+from tarmac.plans import analytics, deliveries
 from tests.helpers import assert_same_rows, plan_text
 
 CASES = [
@@ -15,6 +15,10 @@ CASES = [
     (analytics.run_aircraft_rotations, analytics.AIRCRAFT_ROTATIONS_SQL),
     (analytics.run_overnight_legs, analytics.OVERNIGHT_LEGS_SQL),
     (analytics.run_aircraft_chain_breaks, analytics.AIRCRAFT_CHAIN_BREAKS_SQL),
+    (analytics.run_aircraft_delay_chains, analytics.AIRCRAFT_DELAY_CHAINS_SQL),
+    (analytics.run_airport_traffic_report, analytics.AIRPORT_TRAFFIC_REPORT_SQL),
+    (deliveries.run_unique_flights, deliveries.UNIQUE_FLIGHTS_SQL),
+    (deliveries.run_flight_day_completeness, deliveries.FLIGHT_DAY_COMPLETENESS_SQL),
     (analytics.run_delay_by_aircraft_type, analytics.DELAY_BY_AIRCRAFT_TYPE_SQL),
     (analytics.run_carrier_share_by_airport, analytics.CARRIER_SHARE_BY_AIRPORT_SQL),
     (analytics.run_daily_on_time_rate, analytics.DAILY_ON_TIME_RATE_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.operators.quality import VolumeCheckError
 from tarmac.plans import daily
+from tarmac.sources import catalog
 from tarmac.sources.writers import read_audit
 from tests.helpers import land, spark_rows
 
@@ -199,3 +200,68 @@ def test_an_empty_table_is_registered_and_takes_a_new_column(spark, tmp_dir):
         daily._publish(spark, "planes", path, rows.schema)
     got = spark.table("silver.planes").select("tailnum", "year", "dw_load_date").collect()
     assert sorted(map(tuple, got), key=lambda r: r[2]) == [("N1", None, D[0]), ("N1", 1999, D[1])]
+
+
+def _land_airports(spark, layout, day, rows):
+    folder = f"{layout.bronze('airports')}/dw_load_date={day.isoformat()}"
+    spark.createDataFrame(rows, schemas.CODES_BRONZE_DDL).write.mode("overwrite").option("header", "true").csv(folder)
+
+
+def test_late_days_and_empty_drops_lose_nothing(spark, tmp_dir):
+    layout = daily.Layout(os.path.join(tmp_dir, "lake"))
+    _land_lookups(spark, layout, D[0])
+    for i, n in ((0, 100), (2, 109)):
+        _land_flights(spark, layout, D[i], n)
+        daily.daily_load(spark, layout.root, D[i])
+    _land_flights(spark, layout, D[1], 105)
+    daily.daily_load(spark, layout.root, D[1])
+
+    def published():
+        flights = spark.table("silver.flights").groupBy("dw_load_date").count().collect()
+        gold = spark.table("gold.reporting").groupBy("dw_load_date").count().collect()
+        return [tuple(r) for r in flights], [tuple(r) for r in gold]
+
+    assert published() == ([(D[2], 109)], [(D[2], 109)])
+    # The newest airport drop has no rows; the one before it must not be passed over.
+    _land_airports(spark, layout, D[1], [("AAA", "Alpha, AL: Alpha Field")])
+    _land_airports(spark, layout, D[2], [])
+    daily.catch_up(spark, layout.root)
+    assert [(r["Code"], r["dw_load_date"]) for r in spark.table("silver.airport").collect()] == [("AAA", D[1])]
+    audit = read_audit(spark, layout.audit)
+    assert audit.where("table_name = 'flights'").count() == 3 and published() == ([(D[2], 109)], [(D[2], 109)])
+    # Nothing new has landed: another run leaves every file as it is.
+    files = sorted(os.path.join(d, n) for d, _, names in os.walk(layout.root) for n in names)
+    daily.catch_up(spark, layout.root)
+    assert files == sorted(os.path.join(d, n) for d, _, names in os.walk(layout.root) for n in names)
+    # The empty drop's rows come after all.
+    _land_airports(spark, layout, D[2], [("BBB", "Beta, BE: Beta Field")])
+    daily.catch_up(spark, layout.root)
+    assert [r["Code"] for r in spark.table("silver.airport").collect()] == ["BBB"]
+    kept = {(r["dataset"], r["dw_load_date"]): (r["status"], r["rows_kept"]) for r in daily.drop_report(spark, layout.root).collect()}
+    assert kept["airports", D[1]] == ("ACCEPTED", 0) and kept["flights", D[2]] == ("ACCEPTED", 109)
+
+
+def test_a_late_day_changes_later_verdicts():
+    load = daily.FlightLoad
+    known = {D[0]: load(100, "a", True, 1), D[3]: load(120, "d", False, 2), D[4]: load(105, "e", True, 3)}
+    settled, changed, reasons = daily._judge(known, {D[1]: load(110, "b"), D[2]: load(200, "c")}, 10.0)
+    assert {day: x.accepted for day, x in settled.items()} == {D[0]: True, D[1]: True, D[2]: False, D[3]: True, D[4]: True}
+    assert [(day, x.accepted) for day, x in changed] == [(D[1], True), (D[2], False), (D[3], True)]
+    assert list(reasons) == [D[2]]
+    # A day sent again that is too large keeps its accepted load.
+    settled, changed, reasons = daily._judge(known, {D[4]: load(900, "x")}, 10.0)
+    assert settled[D[4]].path == "e" and [(x.path, x.accepted) for _, x in changed] == [("x", False)]
+
+
+def test_a_table_keeps_its_name_while_it_changes(spark, tmp_dir):
+    """Made-up rows: a name that moves to other files with one more column is never dropped."""
+    catalog.create_layers(spark)
+    old = spark.createDataFrame([(1, D[0]), (2, D[1])], "x int, dw_load_date date")
+    old.write.partitionBy("dw_load_date").parquet(f"{tmp_dir}/old")
+    catalog.register(spark, "silver.test_moving", f"{tmp_dir}/old", old.schema, ["dw_load_date"])
+    created = spark.sql("DESCRIBE TABLE EXTENDED silver.test_moving").where("col_name = 'Created Time'").first()
+    new = spark.createDataFrame([(3, "y", D[1]), (4, "z", None)], "x int, y string, dw_load_date date")
+    new.write.partitionBy("dw_load_date").parquet(f"{tmp_dir}/new")
+    table = catalog.register(spark, "silver.test_moving", f"{tmp_dir}/new", new.schema, ["dw_load_date"])
+    assert sorted(map(tuple, table.collect())) == [(3, "y", D[1]), (4, "z", None)]
+    assert created == spark.sql("DESCRIBE TABLE EXTENDED silver.test_moving").where("col_name = 'Created Time'").first()

@@ -16,6 +16,7 @@ CASES = [
     (lookups.run_airport_current, lookups.AIRPORT_CURRENT_SQL),
     (lookups.run_cancellation_current, lookups.CANCELLATION_CURRENT_SQL),
     (lookups.run_airline_directory, lookups.AIRLINE_DIRECTORY_SQL),
+    (lookups.run_airline_code_match, lookups.AIRLINE_CODE_MATCH_SQL),
 ]
 
 

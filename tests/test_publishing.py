@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac import schemas
-from tarmac.plans import cleaning, publishing, reporting
-from tarmac.sources import raw_table
-from tests.helpers import spark_rows
+from tarmac.plans import cleaning, daily, publishing, reporting
+from tarmac.sources import parts, raw_table
+from tests.helpers import assert_same_rows, duck_connection, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
@@ -76,3 +76,33 @@ def test_gold_incremental_refresh_query(spark, sf0001):
     flights = cleaning.silver_flights(spark, sf0001).where(F.col("dw_load_date") == F.lit(dt.date(2024, 3, 20)))
     assert got.count() == flights.count()
     assert got.select("stg_id").distinct().count() == got.count()
+
+
+def test_a_new_planes_column_shows_under_the_old_name(spark, odd, duck_odd):
+    table = publishing.planes_table_new_column(spark, odd)
+    assert_same_rows(table, duck_odd, publishing.PLANES_TABLE_NEW_COLUMN_SQL)
+    assert table.columns[-2:] == ["year", "dw_load_date"]
+
+
+def test_gold_history_adds_days_and_keeps_stored_ones(spark, odd, tmp_dir):
+    """A few days around two lookup drops: all as the SQL says, then one day comes again with fewer flights."""
+    days = [dt.date(2024, 3, d) for d in (1, 7, 8, 14, 15, 16)]
+    for table in ("flight_legs", "carrier_codes", "plane_registry"):
+        raw = raw_table(spark, odd, table)
+        (raw.where(F.col("dw_load_date").isin(days)) if table == "flight_legs" else raw).coalesce(1).write.parquet(f"{tmp_dir}/{table}")
+        os.rename(next(f"{tmp_dir}/{table}/{n}" for n in os.listdir(f"{tmp_dir}/{table}") if n.endswith(".parquet")), f"{tmp_dir}/{table}.parquet")
+    columns = [c for c in schemas.GOLD_COLUMNS if c != "stg_id"]
+    got = publishing.gold_history_table(spark, tmp_dir)
+    assert_same_rows(got, duck_connection(tmp_dir), publishing.GOLD_HISTORY_TABLE_WITHOUT_ROW_ID_SQL, columns)
+    named = spark.table("gold.reporting")
+    assert sorted(spark_rows(named, columns), key=repr) == sorted(spark_rows(got, columns), key=repr)
+
+    root = spark.sql("DESCRIBE TABLE EXTENDED gold.reporting").where("col_name = 'Location'").first()["data_type"]
+    flights = cleaning.silver_flights(spark, tmp_dir).where("dw_load_date = '2024-03-08'").limit(3)
+    before = parts.part_folders(spark, root)
+    carriers = reporting.carrier_versions(cleaning.silver_carriers(spark, tmp_dir))
+    daily.add_gold_days(flights, carriers, reporting.plane_versions(cleaning.silver_planes(spark, tmp_dir)), root)
+    after = parts.part_folders(spark, root)
+    assert {day for day in after if after[day] != before[day]} == {"dw_load_date=2024-03-08"}
+    assert spark.table("gold.reporting").where("dw_load_date = '2024-03-08'").count() == 3
+    assert spark.table("gold.reporting").where("dw_load_date <> '2024-03-08'").count() == got.where("dw_load_date <> '2024-03-08'").count()
