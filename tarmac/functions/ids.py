@@ -23,8 +23,8 @@ ROW_BITS = 28  # 268 million rows per task
 ID_BITS = 63  # ids stay positive
 
 
-def _with_prefixed_id(df: DataFrame, out: str, prefix: Column, prefix_bits: int) -> DataFrame:
-    partition_bits = ID_BITS - prefix_bits - ROW_BITS
+def _with_prefixed_id(df: DataFrame, out: str, prefix: Column, prefix_bits: int, row_bits: int = ROW_BITS) -> DataFrame:
+    partition_bits = ID_BITS - prefix_bits - row_bits
     mono = "__row_mono"
     staged = df.withColumn(mono, F.monotonically_increasing_id())
     part = F.shiftright(F.col(mono), 33)
@@ -34,11 +34,11 @@ def _with_prefixed_id(df: DataFrame, out: str, prefix: Column, prefix_bits: int)
         & (prefix >= 0)
         & (prefix < (1 << prefix_bits))
         & (part < (1 << partition_bits))
-        & (row < (1 << ROW_BITS))
+        & (row < (1 << row_bits))
     )
     packed = (
-        F.shiftleft(prefix.cast("long"), partition_bits + ROW_BITS)
-        .bitwiseOR(F.shiftleft(part, ROW_BITS))
+        F.shiftleft(prefix.cast("long"), partition_bits + row_bits)
+        .bitwiseOR(F.shiftleft(part, row_bits))
         .bitwiseOR(row)
     )
     value = F.when(fits, packed).otherwise(
@@ -57,8 +57,9 @@ def with_load_row_id(df: DataFrame, out: str = "stg_id", load_date: str = "dw_lo
 
 
 def with_batch_row_id(df: DataFrame, batch_id: int, out: str = "stg_id") -> DataFrame:
-    """Adds a unique long id for a streaming micro-batch: batch id (20 bits), task (15 bits), row (28 bits).
+    """Adds a unique long id for a streaming micro-batch: batch id (26 bits), task (12 bits), row (25 bits).
 
-    A replayed micro-batch keeps its batch id and its input files, so it reproduces its ids.
+    With a batch each minute the batch ids last 127 years. A replayed micro-batch keeps its batch id and its input
+    files, so it reproduces its ids.
     """
-    return _with_prefixed_id(df, out, F.lit(int(batch_id)), prefix_bits=20)
+    return _with_prefixed_id(df, out, F.lit(int(batch_id)), prefix_bits=26, row_bits=25)

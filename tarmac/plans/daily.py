@@ -181,20 +181,6 @@ def _record(spark: SparkSession, layout: Layout, dataset: str, days) -> None:
     write(rows.coalesce(1), layout.drops, mode="append")
 
 
-def _latest_audit(spark: SparkSession, layout: Layout, table: str, operations, before: dt.date | None = None) -> dict | None:
-    """The last audited write of a table, or of the latest load day before ``before``."""
-    order = [F.col("version").desc()] if before is None else [F.col(LOAD).desc(), F.col("version").desc()]
-    rows = (
-        read_audit(spark, layout.audit)
-        .where((F.col("table_name") == table) & F.col("operation").isin(*operations))
-        .where(F.lit(True) if before is None else F.col(LOAD) < F.lit(before))
-        .orderBy(*order)
-        .limit(1)
-        .collect()
-    )
-    return rows[0].asDict() if rows else None
-
-
 @dataclass(frozen=True)
 class FlightLoad:
     """One load of a flight day: its rows, its folder (filled when the load is published) and the gate's verdict."""
@@ -234,8 +220,10 @@ def current_path(spark: SparkSession, layout: Layout, table: str) -> str | None:
         loads = flight_loads(spark, layout)
         newest = _newest(loads)
         return None if newest is None else loads[newest].path
-    latest = _latest_audit(spark, layout, table, (quality.WRITE, quality.MERGE))
-    return latest["path"] if latest else None
+    writes = read_audit(spark, layout.audit).where(
+        (F.col("table_name") == table) & F.col("operation").isin(quality.WRITE, quality.MERGE)
+    )
+    return writes.agg(F.max_by("path", "version")).first()[0]
 
 
 def _columns(spark: SparkSession, table: str, path: str) -> T.StructType | None:

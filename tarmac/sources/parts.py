@@ -70,9 +70,12 @@ def read_parts(spark: SparkSession, root: str, schema: str, only: set[str] | Non
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(empty.columns)
 
 
-def drop_replaced(spark: SparkSession, root: str, made: set[int]) -> None:
-    """Deletes the parts of the writes ``made``, which the caller did itself in this run, that newer ones replaced."""
-    current = set(part_folders(spark, root).values())
+def drop_replaced(spark: SparkSession, root: str, made: set[int], before: int | None = None) -> None:
+    """Deletes the parts of the writes ``made``, which the caller did itself in this run, that newer ones replaced.
+
+    With ``before``, only writes below that number count as newer, so that a step still to be repeated finds its input.
+    """
+    current = set(part_folders(spark, root, before).values())
     for number in made:
         for path in matching_paths(spark, f"{_folder(root, number)}/*=*"):
             if path not in current:

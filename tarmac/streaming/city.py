@@ -1,26 +1,34 @@
 """City loads as a change stream, each arriving load upserted into the current city table.
 
-Each micro-batch is validated (no NULL ids, no conflicting rows within a load), reduced to
-its latest row per city, and merged into the stored table, the later load day winning. The
-merged table is written to a folder named after the batch id, never over the folder it was
-read from; the current table is the highest completed batch folder. A batch replayed after a
-restart reads the same previous version and rewrites its own folder with the same rows, and a
-load applied twice changes nothing, so the result does not depend on where the job stopped.
-A load may come in several files, in one batch or in several.
+The table is split by a hash of the city id. Each micro-batch is validated (no NULL ids, no conflicting rows
+within a load), reduced to its latest row per city, and merged into the parts that hold these cities, the later
+load day winning. Only those parts are written again, each to a new folder (``tarmac.sources.parts``). A batch
+replayed after a restart reads the parts as they were before it and writes the same rows, and a load applied twice
+changes nothing, so the result does not depend on where the job stopped. A load may come in several files, in one
+batch or in several.
+
+Copies of parts that a run replaced are removed by the same run; the last ones before a restart stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
 from tarmac.operators import changes
-from tarmac.sources.workspace import path_exists
+from tarmac.sources import parts
 
 STATE_DDL = schemas.CITY_BRONZE_DDL + ", created_on date, updated_on date"
 KEYS = [schemas.CITY_KEY]
 TRACKED = schemas.CITY_TRACKED
+BUCKET = "bucket"
+BUCKETS = 64  # parts of a new table; a table keeps its number for good
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
 
 
 def city_drops(spark: SparkSession, bronze_cities: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,43 +39,23 @@ def city_drops(spark: SparkSession, bronze_cities: str, max_files_per_trigger: i
     return reader.load(bronze_cities)
 
 
-def _version_path(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/v{batch_id:010d}"
-
-
-def _previous_version(spark: SparkSession, sink: str, batch_id: int) -> str | None:
-    for earlier in range(batch_id - 1, -1, -1):
-        path = _version_path(sink, earlier)
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
-
-
-def current_version(spark: SparkSession, sink: str) -> str | None:
-    """Folder of the latest completed version of the streamed city table."""
-    if not path_exists(spark, sink):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v"))
-    for name in reversed(names):
-        path = f"{sink.rstrip('/')}/{name}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
-
+def _upsert_batch(sink: str, buckets: int = BUCKETS):
+    made: set[int] = set()
 
-def _upsert_batch(sink: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = changes.latest_state(batch, KEYS, TRACKED)
-        previous = _previous_version(spark, sink, batch_id)
-        if previous is None:
-            merged = incoming
-        else:
-            merged = changes.merge_state(spark.read.schema(STATE_DDL).parquet(previous), incoming, KEYS, TRACKED)
-        merged.write.mode("overwrite").parquet(_version_path(sink, batch_id))
+        # The batch before this one is final now, so copies that it replaced are no longer needed.
+        parts.drop_replaced(spark, sink, made, before=batch_id)
+        incoming = changes.latest_state(batch, KEYS, TRACKED).withColumn(BUCKET, _bucket(buckets)).persist()
+        try:
+            touched = {f"{BUCKET}={r[0]}" for r in incoming.select(BUCKET).distinct().collect()}
+            if touched:
+                stored = parts.read_parts(spark, sink, STATE_DDL, only=touched, before=batch_id)
+                merged = changes.merge_state(stored, incoming, KEYS, TRACKED).withColumn(BUCKET, _bucket(buckets))
+                parts.write_parts(merged, sink, [BUCKET], number=batch_id)
+                made.add(batch_id)
+        finally:
+            incoming.unpersist()
 
     return upsert
 
@@ -79,11 +67,12 @@ def start_city_upsert(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Starts upserting arriving city loads into the current city table kept under ``sink``."""
+    """Starts upserting arriving city loads into the current city table kept under ``sink`` in ``buckets`` parts."""
     writer = (
         city_drops(spark, bronze_cities, max_files_per_trigger)
-        .writeStream.foreachBatch(_upsert_batch(sink))
+        .writeStream.foreachBatch(_upsert_batch(sink, buckets))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -92,7 +81,4 @@ def start_city_upsert(
 
 def read_current(spark: SparkSession, sink: str) -> DataFrame:
     """The current city table as the stream left it."""
-    path = current_version(spark, sink)
-    if path is None:
-        return spark.createDataFrame([], STATE_DDL)
-    return spark.read.schema(STATE_DDL).parquet(path)
+    return parts.read_parts(spark, sink, STATE_DDL)

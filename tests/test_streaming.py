@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.plans import cleaning, city
 from tarmac.plans.daily import Layout
-from tarmac.sources import raw_table
+from tarmac.sources import parts, raw_table
+from tarmac.sources.workspace import path_exists
 from tarmac.streaming import city as city_stream
 from tarmac.streaming import flights as flight_stream
 from tests.helpers import land, spark_rows
@@ -67,3 +68,25 @@ def test_city_load_in_two_files_must_agree(spark, tmp_dir):
     assert city_stream.read_current(spark, sink).count() == 2
     with pytest.raises(Exception, match="conflicting rows"):
         upsert(part((2, "Two", "AAA", "Y", 6)), 2)
+
+
+def test_a_city_batch_rewrites_only_its_parts(spark, tmp_dir):
+    """Made-up cities in many parts: a batch with one of them leaves the others' files alone, and a replay changes nothing."""
+    sink = os.path.join(tmp_dir, "cities")
+    upsert = city_stream._upsert_batch(sink, 16)
+
+    def load(ids, name, day):
+        rows = [(i, name, "AAA", "X", 5) for i in ids]
+        return spark.createDataFrame(rows, schemas.CITY_BRONZE_DDL).withColumn("dw_load_date", F.lit(day).cast("date"))
+
+    upsert(load(range(100), "old", "2024-03-01"), 0)
+    first = parts.part_folders(spark, sink)
+    upsert(load([7], "new", "2024-03-08"), 1)
+    second = parts.part_folders(spark, sink)
+    assert len(first) == 16 and sum(second[part] != first[part] for part in first) == 1
+    city_stream._upsert_batch(sink, 16)(load([7], "new", "2024-03-08"), 1)  # as after a restart
+    rows = {r["id"]: (r["name"], str(r["updated_on"])) for r in city_stream.read_current(spark, sink).collect()}
+    assert rows == {i: ("new", "2024-03-08") if i == 7 else ("old", "2024-03-01") for i in range(100)}
+    upsert(load([7], "newer", "2024-03-15"), 2)
+    replaced = next(first[part] for part in first if second[part] != first[part])
+    assert not path_exists(spark, replaced) and path_exists(spark, next(p for p in first.values() if p != replaced))
