@@ -58,7 +58,7 @@ def test_row_id_fails_instead_of_repeating(spark):
     with pytest.raises(Exception, match="row id overflow"):
         with_batch_row_id(spark.range(1), batch_id=1 << 26).collect()
     ids = with_batch_row_id(spark.range(100).repartition(4), batch_id=3).select("stg_id").collect()
-    assert len({r[0] for r in ids}) == 100 and all(r[0] >> 43 == 3 for r in ids)
+    assert len({r[0] for r in ids}) == 100 and all(r[0] >> 37 == 3 for r in ids)
 
 
 def test_clock_edge_cases(spark):
