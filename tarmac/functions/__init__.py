@@ -4,6 +4,7 @@ from tarmac.functions.clock import (
     bad_hhmm,
     date_from_parts,
     epoch_day,
+    hhmm_minutes,
     hhmm_to_timestamp,
     utc_epoch_day,
     valid_hhmm,
@@ -28,6 +29,7 @@ __all__ = [
     "description_name",
     "differs",
     "epoch_day",
+    "hhmm_minutes",
     "hhmm_to_timestamp",
     "row_fingerprint",
     "strip_quotes",

@@ -40,6 +40,12 @@ def hhmm_to_timestamp(date, value) -> Column:
     return F.when(valid_hhmm(v), at_midnight + F.make_dt_interval(F.lit(0), hours, minutes))
 
 
+def hhmm_minutes(value) -> Column:
+    """Minutes after midnight of an HHMM int; NULL for an invalid clock."""
+    v = _col(value)
+    return F.when(valid_hhmm(v), (v / 100).cast("int") * 60 + v % 100)
+
+
 def bad_hhmm(value) -> Column:
     """True when an HHMM int is present but not a clock time (2400 counts as valid)."""
     v = _col(value)

@@ -516,8 +516,13 @@ def add_gold_days(flights: DataFrame, carriers: DataFrame, planes: DataFrame, go
     ``carriers`` and ``planes`` are versions (``reporting.carrier_versions``, ``reporting.plane_versions``): a flight
     takes what was known on its load day. The table lies under ``gold_days`` in parts (``tarmac.sources.parts``).
     """
-    spark = flights.sparkSession
-    number = parts.write_parts(reporting.flight_report_as_of(flights, carriers, planes), gold_days, schemas.GOLD_PARTITIONS)
+    replace_gold_days(reporting.flight_report_as_of(flights, carriers, planes), gold_days, name)
+
+
+def replace_gold_days(rows: DataFrame, gold_days: str, name: str = GOLD_TABLE) -> None:
+    """Makes gold ``rows`` all that a table that keeps all days holds of their load days."""
+    spark = rows.sparkSession
+    number = parts.write_parts(rows, gold_days, schemas.GOLD_PARTITIONS)
     folders = parts.part_folders(spark, gold_days)
     known = catalog.registered_schema(spark, name, gold_days) is not None
     if known:

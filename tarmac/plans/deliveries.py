@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.functions import hhmm_minutes
 from tarmac.plans import cleaning
 
 LOAD = schemas.LOAD_DATE
@@ -45,6 +46,69 @@ def flight_day_completeness(unique: DataFrame) -> DataFrame:
     )
 
 
+# Planned minutes between two flights that make a connection, and the least real ones that let travellers change.
+CONNECTION_MINUTES = (45, 180)
+CHANGE_MINUTES = 20
+
+
+def missed_connections(unique: DataFrame) -> DataFrame:
+    """Onward connections per carrier and airport, and how many break because of the first flight.
+
+    ``unique`` is the result of ``unique_flights``. Clocks are minutes of the flying day. Flights meet by carrier, day,
+    airport and stretch of three hours, so a hub's day is spread over many tasks and only near flights are paired.
+    """
+    shortest, longest = CONNECTION_MINUTES
+    planned = unique.where("fly_date is not null").select(
+        "UniqueCarrier",
+        "fly_date",
+        "Origin",
+        "Dest",
+        "Cancelled",
+        "Diverted",
+        F.coalesce("ArrDelay", F.lit(0)).alias("arr_delay"),
+        F.coalesce("DepDelay", F.lit(0)).alias("dep_delay"),
+        hhmm_minutes("CRSDepTime").alias("leaves"),
+        hhmm_minutes("CRSArrTime").alias("lands"),
+    ).where("leaves is not null and lands is not null")
+    stretches = F.array_distinct(F.array(*[F.floor((F.col("lands") + m) / longest) for m in CONNECTION_MINUTES]))
+    first = planned.where("lands >= leaves").select(
+        "UniqueCarrier",
+        "fly_date",
+        F.col("Dest").alias("airport"),
+        F.col("Origin").alias("came_from"),
+        F.explode(stretches).alias("stretch"),
+        "lands",
+        "arr_delay",
+        "Cancelled",
+        "Diverted",
+    )
+    second = planned.where("Cancelled = 0").select(
+        "UniqueCarrier",
+        "fly_date",
+        F.col("Origin").alias("airport"),
+        F.col("Dest").alias("goes_to"),
+        F.floor(F.col("leaves") / longest).alias("stretch"),
+        "leaves",
+        "dep_delay",
+    )
+    wait = F.col("leaves") - F.col("lands")
+    pairs = first.join(second, ["UniqueCarrier", "fly_date", "airport", "stretch"]).where(
+        wait.between(shortest, longest) & (F.col("goes_to") != F.col("came_from"))
+    )
+    cancelled, diverted = F.col("Cancelled") == 1, F.col("Diverted") == 1
+    late = wait + F.col("dep_delay") - F.col("arr_delay") < CHANGE_MINUTES
+    return pairs.groupBy("UniqueCarrier", "airport").agg(
+        F.count(F.lit(1)).alias("connections"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count_if(~cancelled & diverted).alias("diverted"),
+        F.count_if(~cancelled & ~diverted & late).alias("too_late"),
+    )
+
+
+def run_missed_connections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return missed_connections(run_unique_flights(spark, raw_dir))
+
+
 def run_unique_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
     return unique_flights(cleaning.report_flights(spark, raw_dir))
 
@@ -71,3 +135,21 @@ SELECT d.fly_date, d.first_load_date AS dw_load_date,
 FROM (SELECT DISTINCT fly_date, first_load_date FROM u) d JOIN u ON u.fly_date = d.fly_date
 GROUP BY ALL
 """
+
+_MINUTES = "CASE WHEN {0} BETWEEN 0 AND 2400 AND {0} % 100 < 60 THEN {0} // 100 * 60 + {0} % 100 END"
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH planned AS (
+    SELECT *, {_MINUTES.format("CRSDepTime")} AS leaves, {_MINUTES.format("CRSArrTime")} AS lands
+    FROM ({UNIQUE_FLIGHTS_SQL}) WHERE fly_date IS NOT NULL
+)
+SELECT a.UniqueCarrier, a.Dest AS airport, count(*) AS connections,
+       count(*) FILTER (WHERE a.Cancelled = 1) AS cancelled,
+       count(*) FILTER (WHERE a.Cancelled <> 1 AND a.Diverted = 1) AS diverted,
+       count(*) FILTER (WHERE a.Cancelled <> 1 AND a.Diverted <> 1
+                          AND b.leaves - a.lands + coalesce(b.DepDelay, 0) - coalesce(a.ArrDelay, 0) < 20) AS too_late
+FROM planned a JOIN planned b
+  ON b.UniqueCarrier = a.UniqueCarrier AND b.fly_date = a.fly_date AND b.Origin = a.Dest AND b.Dest <> a.Origin
+WHERE a.lands >= a.leaves AND b.lands IS NOT NULL AND b.Cancelled = 0 AND b.leaves - a.lands BETWEEN 45 AND 180
+GROUP BY ALL
+"""

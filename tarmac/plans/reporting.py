@@ -79,22 +79,29 @@ def flight_report(
     return fact.select(*schemas.GOLD_COLUMNS, *[c for c in OPTIONAL_COLUMNS if c in extra_columns])
 
 
-def flight_report_as_of(
-    flights: DataFrame, carriers: DataFrame, planes: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+def known_on_day(
+    fact: DataFrame, carriers: DataFrame, planes: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """Gold rows in which each flight has the airline name and aircraft attributes known on its own load day.
+    """Adds the airline name and aircraft attributes that were valid on each row's load day.
 
-    ``carriers`` and ``planes`` are versions of the silver lookups (``carrier_versions``, ``plane_versions``). Drops later
-    than a flight's load day don't change its row, so a day's rows are the same whenever they are built.
+    ``fact`` has ``UniqueCarrier``, ``Tail_Num`` and the load day; ``carriers`` and ``planes`` are versions of the silver
+    lookups (``carrier_versions``, ``plane_versions``).
     """
-    fact = flights.withColumnRenamed("TailNum", "Tail_Num")
     day = schemas.LOAD_DATE
     names = {"Description": "Airline_Name"}
     fact = lookup(fact, carriers, "UniqueCarrier", "Code", names, max_broadcast_bytes, on_day=day)
-    fact = lookup(
+    return lookup(
         fact, planes, "Tail_Num", "tailnum", schemas.PLANE_ATTRIBUTES, max_broadcast_bytes, TAIL_PLACEHOLDERS, on_day=day
     )
-    return fact.select(*schemas.GOLD_COLUMNS)
+
+
+def flight_report_as_of(flights: DataFrame, carriers: DataFrame, planes: DataFrame) -> DataFrame:
+    """Gold rows in which each flight has the airline name and aircraft attributes known on its own load day.
+
+    ``carriers`` and ``planes`` are versions. Drops later than a flight's load day don't change its row, so a day's
+    rows are the same whenever they are built.
+    """
+    return known_on_day(flights.withColumnRenamed("TailNum", "Tail_Num"), carriers, planes).select(*schemas.GOLD_COLUMNS)
 
 
 def carrier_versions(carriers: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ TABLES = (
     "airport_codes",
     "airline_feed",
     "table_history",
+    "drop_arrivals",
     "events",
     "nation",
 )

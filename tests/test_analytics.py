@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import analytics, deliveries
+from tarmac.plans import analytics, deliveries, star
 from tests.helpers import assert_same_rows, plan_text
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     (analytics.run_airport_traffic_report, analytics.AIRPORT_TRAFFIC_REPORT_SQL),
     (deliveries.run_unique_flights, deliveries.UNIQUE_FLIGHTS_SQL),
     (deliveries.run_flight_day_completeness, deliveries.FLIGHT_DAY_COMPLETENESS_SQL),
+    (deliveries.run_missed_connections, deliveries.MISSED_CONNECTIONS_SQL),
+    (star.run_gold_star_schema, star.GOLD_STAR_SCHEMA_SQL),
     (analytics.run_delay_by_aircraft_type, analytics.DELAY_BY_AIRCRAFT_TYPE_SQL),
     (analytics.run_carrier_share_by_airport, analytics.CARRIER_SHARE_BY_AIRPORT_SQL),
     (analytics.run_daily_on_time_rate, analytics.DAILY_ON_TIME_RATE_SQL),
