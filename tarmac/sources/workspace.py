@@ -79,6 +79,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Frees what finished queries still hold: their plans, generated classes and shuffle files.
+
+    Spark lets go of them when the JVM collects their plans, which a job of many small queries may wait long for.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def passing_scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """A folder path as of ``scratch_dir`` whose files go at the end, with shuffle files no longer in use.
@@ -88,5 +97,4 @@ def passing_scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     path = scratch_dir(spark, name)
     yield path
     delete_folder(spark, path)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    release_finished(spark)
