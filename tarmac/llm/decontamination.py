@@ -73,7 +73,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns per row of ``docs``: ``doc_id``, ``n_words``, ``spans`` (stretches of words inside occurrences
     of windows, as ``first_word`` and ``end_word``, counted from 0, end excluded), ``items`` (ids of the items
     with such windows, sorted as strings) and ``contaminated``. A missing text has no words, and an
-    item without words has no windows.
+    item without words has no windows. Text of an item without an id counts, but the item isn't listed.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -130,7 +130,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     return (
         documents.drop("marks")
-        .join(spans.join(found, "text_id"), "text_id", "left")
+        .join(spans.join(found, "text_id", "left"), "text_id", "left")
         .select(
             "doc_id",
             "n_words",
@@ -142,9 +142,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat a window of a benchmark item."""
-    repeated = find_benchmark_text(docs, benchmark).where("contaminated").select("doc_id").distinct().checkpoint()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that repeat a window of a benchmark item.
+
+    Rows are told apart by their text, so those without ``doc_id`` or with one in common are judged by their own.
+    """
+    text_id = F.md5(F.coalesce(F.col("text"), F.lit("")))
+    found = find_benchmark_text(docs.select(text_id.alias("doc_id"), "text"), benchmark)
+    repeated = found.where("contaminated").select(F.col("doc_id").alias("__text_id")).distinct().checkpoint()
+    return docs.join(repeated, text_id == F.col("__text_id"), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

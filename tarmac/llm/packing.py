@@ -61,7 +61,7 @@ class WordTokenizer:
         for word in new:
             parts = _MARKED.fullmatch(word)
             letters = parts[1] if parts else word
-            if not letters.decode().isalpha():
+            if not letters.decode().lower().isalpha():  # lower-casing can add a mark to a letter
                 self.known[word] = self._alone(word.decode())
                 continue
             if parts:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,6 +185,14 @@ def score_quality_texts(model: QualityModel, texts) -> tuple[np.ndarray, np.ndar
     return 1 / (1 + np.exp(-np.clip(model.offset - model.slope * bad, -30, 30))), bad
 
 
+def _learn(docs: DataFrame, labels: DataFrame, learn_from: Column):
+    """A broadcast model, learned from a bounded sample of the labelled documents where ``learn_from`` holds."""
+    known = labels.where(learn_from).select("doc_id", F.col("quality").alias("label"))
+    sample = labelled_sample(docs, known, DOCUMENTS_PER_LABEL, MAX_CHARS)
+    model = fit_quality_model(sample["text"].tolist(), sample["label"].to_numpy())
+    return docs.sparkSession.sparkContext.broadcast(vars(model))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
     """Quality of every document of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -191,10 +200,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Dat
     learned from. Returns ``doc_id``, ``held_out`` (not ``learn_from``), ``score`` (0 to 1), ``predicted`` (1 from
     0.3) and ``bad_share``, the share of the text in bad lines. An empty or missing text is one empty line.
     """
-    known = labels.where(learn_from).select("doc_id", F.col("quality").alias("label"))
-    sample = labelled_sample(docs, known, DOCUMENTS_PER_LABEL, MAX_CHARS)
-    model = fit_quality_model(sample["text"].tolist(), sample["label"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    shared = _learn(docs, labels, learn_from)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fitted = QualityModel(**shared.value)
@@ -218,9 +224,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Dat
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be bad; learns from all ``labels``."""
-    poor = score_quality(docs, labels, F.lit(True)).where("predicted = 0").select("doc_id").distinct().checkpoint()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows predicted to be bad; learns from all ``labels``.
+
+    Each row is judged by its own text, also where ``doc_id`` is missing or occurs more than once.
+    """
+    model = _learn(docs, labels, F.lit(True))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = QualityModel(**model.value)
+        for batch in batches:
+            texts = batch.column("text")
+            for at in range(0, len(texts), 1000):
+                scores, _ = score_quality_texts(fitted, texts[at : at + 1000].to_pylist())
+                yield batch.slice(at, 1000).filter(pa.array(scores >= KEEP_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import smallest_reachable
 from tarmac.llm.text_hash import SPACED, encoded, mix, sequence_hashes, word_hashes
 from tarmac.operators.lookup import broadcast_if_small
-from tarmac.sources.workspace import scratch_dir, shared_dir
+from tarmac.sources.workspace import release_finished, scratch_dir, shared_dir
 
 WORDS = 5
 PERCENT = 80
@@ -212,7 +212,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
         found = _alike(pairs.where(apart).select("a", "b", "common"), sizes, texts)
         links = found if links is None else links.unionByName(found)
+        del pairs, apart
+        release_finished(spark)
         group = smallest_reachable(links)
+        release_finished(spark)
 
     # Members of a list that are outside its largest group meet every member of other groups, so
     # that all lists which two documents of different groups share are counted.
@@ -241,7 +244,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     # Copies stay linked to their owner, also where one doc_id has several texts.
     copies = documents.join(small_owner, "set_id").where("doc_id <> owner").select(F.col("owner").alias("a"), F.col("doc_id").alias("b"))
-    group = smallest_reachable(links.unionByName(_alike(left, sizes, texts)).unionByName(copies))
+    links = links.unionByName(_alike(left, sizes, texts)).unionByName(copies)
+    release_finished(spark)
+    group = smallest_reachable(links)
     return documents.join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )

@@ -20,9 +20,12 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def byte_classes(is_word) -> np.ndarray:
-    """A 256-entry table: 0 for bytes between words, else the byte with A-Z lower-cased."""
+    """A 256-entry table: 0 for bytes between words, else the byte with A-Z lower-cased.
+
+    The byte 0 can be part of a word too. It becomes 65, which no lower-cased byte is.
+    """
     lowered = [b + 32 if 65 <= b <= 90 else b for b in range(256)]
-    return np.array([b if is_word(b) else 0 for b in lowered], dtype=np.uint8)
+    return np.array([b or 65 if is_word(b) else 0 for b in lowered], dtype=np.uint8)
 
 
 # Words are runs of anything but ASCII white space.
