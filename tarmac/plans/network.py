@@ -30,19 +30,22 @@ def route_legs(raw_flights: DataFrame) -> DataFrame:
     return legs.checkpoint(eager=True)
 
 
-def busiest_hub(routes: DataFrame) -> str:
-    """The origin with the most flown legs, ties to the smallest code (``routes`` from ``route_legs``)."""
+def busiest_hub(routes: DataFrame) -> str | None:
+    """The origin with the most flown legs, ties to the smallest code (``routes`` from ``route_legs``); None without legs."""
     counts = routes.groupBy("src").agg(F.sum("legs").alias("legs"))
     top = counts.orderBy(F.col("legs").desc(), F.col("src").asc()).limit(1).collect()
-    if not top:
-        raise ValueError("no flown legs: the network has no hub")
-    return top[0]["src"]
+    return top[0]["src"] if top else None
 
 
 def hub_hop_distance(raw_flights: DataFrame) -> DataFrame:
-    """Least number of flown legs from the busiest hub to every airport it reaches, the hub at 0."""
+    """Least number of flown legs from the busiest hub to every airport it reaches, the hub at 0.
+
+    Without flown legs there is no hub and no row.
+    """
     routes = route_legs(raw_flights)
     hub = busiest_hub(routes)
+    if hub is None:
+        return raw_flights.sparkSession.createDataFrame([], "airport string, hub string, hops int")
     hops = bfs_hops(routes.select("src", "dst"), hub)
     return hops.select(F.col("vertex").alias("airport"), F.lit(hub).alias("hub"), F.col("hops").cast("int").alias("hops"))
 

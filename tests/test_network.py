@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.graph import bfs_hops, connected_components
 from tarmac.plans import network
+from tarmac.sources import raw_table
 from tests.helpers import assert_same_rows
 
 
@@ -57,3 +58,8 @@ def test_bfs_small_graph(spark):
     got = {r["vertex"]: r["hops"] for r in bfs_hops(edges, "A").collect()}
     assert got == {"A": 0, "B": 1, "C": 1, "D": 2}
     assert bfs_hops(edges.where(F.lit(False)), "A").count() == 1
+
+
+def test_without_flown_legs_there_is_no_hub(spark, sf0001):
+    grounded = raw_table(spark, sf0001, "flight_legs").where("Cancelled = 1")
+    assert network.hub_hop_distance(grounded).count() == 0
