@@ -112,6 +112,20 @@ def test_near_copies_of_short_passages_are_found(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(1000 + i, i, 20, 70) for i in range(400)}
 
 
+def test_passages_of_common_sentences_are_found(spark):
+    """Each sentence is in many documents, but a passage's sequence of them only in two."""
+    rng = random.Random(8)
+    sentences = [" ".join(_words(rng, 10)) for _ in range(100)]
+    rows = [(i, " ".join(rng.choice(sentences) for _ in range(12)), 1) for i in range(2000)]
+    for i in range(200):
+        passage = " ".join(rng.choice(sentences) for _ in range(6))
+        rows += [(at + i, " ".join([*_words(rng, 20), passage, *_words(rng, 20)]), 1) for at in (3000, 4000)]
+    found = collections.defaultdict(set)
+    for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).where("doc_id >= 4000").collect():
+        found[r.doc_id] |= set(range(r.first_word, r.end_word))
+    assert sum(found[4000 + i] >= set(range(20, 80)) for i in range(200)) == 200
+
+
 @pytest.mark.parametrize(("n", "width"), [(30, 5), (200, 20), (7, 7)])
 def test_compact_windows_equal_their_definition(n, width):
     hashes = np.random.default_rng(n).integers(1 << 40, 1 << 62, n, dtype=np.uint64)
