@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import smallest_reachable
+from tarmac.llm.own_ids import OWN_ID, with_own_ids
 from tarmac.llm.text_hash import SPACED, encoded, mix, sequence_hashes, word_hashes
 from tarmac.operators.lookup import broadcast_if_small
 from tarmac.sources.workspace import release_finished, scratch_dir, shared_dir
@@ -255,11 +256,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def drop_similar_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the smallest doc_id.
 
-    Rows that share this doc_id stay once; rows without words or without doc_id all stay.
+    Rows without doc_id, and all but one of those that share one, count as documents of their own, later than
+    the rest. Rows without words all stay.
     """
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = with_own_ids(docs)
+    groups = similar_documents(rows.select(F.col(OWN_ID).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(OWN_ID))
+    return rows.join(kept, OWN_ID, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

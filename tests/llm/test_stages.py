@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tarmac.llm import decontamination, packing, quality, similarity_join
+from tarmac.llm import decontamination, packing, passages, quality, similarity_join
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -44,6 +44,20 @@ def test_poor_rows_go_by_their_own_text(spark):
     assert 0 < sum(expected.values()) < docs.count()
 
 
+def test_repeats_go_by_their_own_text(spark):
+    rng = random.Random(2)
+    shared, other, plain = _words(rng, 60), _words(rng, 200), _words(rng, 80)
+    rows = [(1, shared + " " + _words(rng, 150)), (2, other), (2, "x " + shared), (None, plain), (None, "y " + shared), (None, plain), (3, None)]
+    docs = spark.createDataFrame([(*r, None, None, 1) for r in rows], DOCS)
+    cut = passages.cut_repeated_passages(docs)
+    assert cut.columns == docs.columns
+    texts = collections.Counter((r.doc_id, r.text and r.text.strip()) for r in cut.collect())
+    assert texts == collections.Counter([rows[0], (2, other), (2, "x"), (None, plain), (None, "y"), (None, ""), (3, None)])
+    kept = similarity_join.drop_similar_documents(docs)
+    assert kept.columns == docs.columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter([rows[0], rows[1], rows[2], rows[3], rows[6]])
+
+
 def test_a_zero_byte_is_part_of_its_word(spark):
     rows = [(1, "a\0b c d e f"), (2, "a b c d e f"), (3, "a\0B c d e f")]
     got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
