@@ -1,7 +1,7 @@
 """Row reduction: whole-row de-duplication, latest row per key, duplicate-key reports.
 
-All of these are aggregations with a map-side partial step: each task first reduces its own
-rows to one per key, so a key holding a large share of the input still ships only one row
+All but ``meet_equal_rows`` are aggregations with a map-side partial step: each task first reduces
+its own rows to one per key, so a key holding a large share of the input still ships only one row
 per task through the shuffle.
 """
 
@@ -16,6 +16,15 @@ def distinct_rows(df: DataFrame, ignore: list[str] | tuple[str, ...] = ()) -> Da
     return df.drop(*ignore).distinct()
 
 
+def meet_equal_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` dealt over tasks so that rows equal in ``columns`` meet, ready to be grouped by all of them.
+
+    For wide rows of which few repeat. Grouped where they are read, they would fill a task's memory with nearly
+    its whole file split and hardly get fewer. Dealt first, a task holds one shuffle partition.
+    """
+    return df.repartition(*columns)
+
+
 def latest_per_key(
     df: DataFrame,
     keys: list[str],

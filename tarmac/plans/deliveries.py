@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.functions import hhmm_minutes
+from tarmac.operators.dedupe import meet_equal_rows
 from tarmac.plans import cleaning
 
 LOAD = schemas.LOAD_DATE
@@ -20,10 +21,9 @@ FLIGHT_COLUMNS = [c for c in schemas.SILVER_FLIGHT_COLUMNS if c not in ("stg_id"
 def unique_flights(flights: DataFrame) -> DataFrame:
     """Each flight once, with its first and last load day and how often it was delivered.
 
-    Silver rows that agree in every column but row id and load day are deliveries of one flight. Tasks reduce
-    their own rows first, so repeats are not shuffled.
+    Silver rows that agree in every column but row id and load day are deliveries of one flight.
     """
-    return flights.groupBy(*FLIGHT_COLUMNS).agg(
+    return meet_equal_rows(flights, FLIGHT_COLUMNS).groupBy(*FLIGHT_COLUMNS).agg(
         F.min(LOAD).alias("first_load_date"), F.max(LOAD).alias("last_load_date"), F.count(F.lit(1)).alias("deliveries")
     )
 
