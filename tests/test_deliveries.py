@@ -31,3 +31,9 @@ def test_flights_are_dealt_over_tasks_before_they_are_grouped(raw):
     unique = deliveries.unique_flights(cleaning.clean_flights(raw, with_row_id=False))
     assert sorted((r.FlightNum, r.deliveries) for r in unique.collect()) == [(1, 2), (2, 1)]
     assert not grouped_before_dealt(unique)
+
+
+def test_flying_days_fill_up_from_flights_dealt_before_grouping(raw):
+    filled = deliveries.flight_day_completeness(deliveries.unique_flights(cleaning.clean_flights(raw, with_row_id=False)))
+    assert [(r.new_flights, r.complete_share) for r in filled.collect()] == [(2, 1.0)]
+    assert not grouped_before_dealt(filled)
