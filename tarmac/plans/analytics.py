@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.functions import bad_hhmm, date_from_parts
 from tarmac.operators.changes import new_rows
+from tarmac.operators.dedupe import meet_equal_rows
 from tarmac.operators.lookup import lookup
 from tarmac.plans import cleaning, lookups, reporting
 from tarmac.sources.readers import raw_table
@@ -406,7 +407,7 @@ def flight_value_checks(raw: DataFrame) -> DataFrame:
 
 def flight_repeat_report(raw: DataFrame) -> DataFrame:
     """Per load day: rows, distinct rows (all columns, NULL equal to NULL) and repeated rows."""
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = meet_equal_rows(raw, raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy(schemas.LOAD_DATE).agg(
         F.sum("copies").cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tarmac import schemas
-from tarmac.plans import cleaning, deliveries
+from tarmac.plans import analytics, cleaning, deliveries
 from tests.helpers import plan_text
 
 # Two flights that connect at BBB, one of them delivered twice; made up for the test.
@@ -37,3 +37,9 @@ def test_flying_days_fill_up_from_flights_dealt_before_grouping(raw):
     filled = deliveries.flight_day_completeness(deliveries.unique_flights(cleaning.clean_flights(raw, with_row_id=False)))
     assert [(r.new_flights, r.complete_share) for r in filled.collect()] == [(2, 1.0)]
     assert not grouped_before_dealt(filled)
+
+
+def test_raw_repeats_are_dealt_over_tasks_before_they_are_grouped(raw):
+    report = analytics.flight_repeat_report(raw)
+    assert [tuple(r) for r in report.collect()] == [(dt.date(2024, 4, 2), 3, 2, 1)]
+    assert not grouped_before_dealt(report)
