@@ -6,7 +6,7 @@ that must not count repeats, or that need to know when a day is complete, start
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac import schemas
@@ -56,46 +56,56 @@ def missed_connections(unique: DataFrame) -> DataFrame:
 
     ``unique`` is the result of ``unique_flights``. Clocks are minutes of the flying day. Flights meet by carrier, day,
     airport and stretch of three hours, so a hub's day is spread over many tasks and only near flights are paired.
+    Each flight is told apart into its two ends before any are left out, so both sides of the join share one
+    shuffle of the unique flights.
     """
     shortest, longest = CONNECTION_MINUTES
     planned = unique.where("fly_date is not null").select(
-        "UniqueCarrier",
-        "fly_date",
-        "Origin",
-        "Dest",
-        "Cancelled",
-        "Diverted",
-        F.coalesce("ArrDelay", F.lit(0)).alias("arr_delay"),
-        F.coalesce("DepDelay", F.lit(0)).alias("dep_delay"),
-        hhmm_minutes("CRSDepTime").alias("leaves"),
-        hhmm_minutes("CRSArrTime").alias("lands"),
+        "*", hhmm_minutes("CRSDepTime").alias("leaves"), hhmm_minutes("CRSArrTime").alias("lands")
     ).where("leaves is not null and lands is not null")
-    stretches = F.array_distinct(F.array(*[F.floor((F.col("lands") + m) / longest) for m in CONNECTION_MINUTES]))
-    first = planned.where("lands >= leaves").select(
+
+    def end(arrives: bool, counts, airport: str, other: str, minute: str, delay: str) -> Column:
+        return F.struct(
+            F.lit(arrives).alias("arrives"),
+            counts.alias("counts"),
+            F.col(airport).alias("airport"),
+            F.col(other).alias("other"),
+            F.col(minute).alias("minute"),
+            F.coalesce(delay, F.lit(0)).alias("delay"),
+            F.col("Cancelled").alias("cancelled"),
+            F.col("Diverted").alias("diverted"),
+        )
+
+    landing = end(True, F.col("lands") >= F.col("leaves"), "Dest", "Origin", "lands", "ArrDelay")
+    start = end(False, F.col("Cancelled") == 0, "Origin", "Dest", "leaves", "DepDelay")
+    ends = planned.select("UniqueCarrier", "fly_date", F.explode(F.array(landing, start)).alias("end"))
+    ends = ends.select("UniqueCarrier", "fly_date", "end.*").where("counts")
+    stretches = F.array_distinct(F.array(*[F.floor((F.col("minute") + m) / longest) for m in CONNECTION_MINUTES]))
+    first = ends.where("arrives").select(
         "UniqueCarrier",
         "fly_date",
-        F.col("Dest").alias("airport"),
-        F.col("Origin").alias("came_from"),
+        "airport",
+        F.col("other").alias("came_from"),
         F.explode(stretches).alias("stretch"),
-        "lands",
-        "arr_delay",
-        "Cancelled",
-        "Diverted",
+        F.col("minute").alias("lands"),
+        F.col("delay").alias("arr_delay"),
+        "cancelled",
+        "diverted",
     )
-    second = planned.where("Cancelled = 0").select(
+    second = ends.where("not arrives").select(
         "UniqueCarrier",
         "fly_date",
-        F.col("Origin").alias("airport"),
-        F.col("Dest").alias("goes_to"),
-        F.floor(F.col("leaves") / longest).alias("stretch"),
-        "leaves",
-        "dep_delay",
+        "airport",
+        F.col("other").alias("goes_to"),
+        F.floor(F.col("minute") / longest).alias("stretch"),
+        F.col("minute").alias("leaves"),
+        F.col("delay").alias("dep_delay"),
     )
     wait = F.col("leaves") - F.col("lands")
     pairs = first.join(second, ["UniqueCarrier", "fly_date", "airport", "stretch"]).where(
         wait.between(shortest, longest) & (F.col("goes_to") != F.col("came_from"))
     )
-    cancelled, diverted = F.col("Cancelled") == 1, F.col("Diverted") == 1
+    cancelled, diverted = F.col("cancelled") == 1, F.col("diverted") == 1
     late = wait + F.col("dep_delay") - F.col("arr_delay") < CHANGE_MINUTES
     return pairs.groupBy("UniqueCarrier", "airport").agg(
         F.count(F.lit(1)).alias("connections"),

@@ -43,3 +43,9 @@ def test_raw_repeats_are_dealt_over_tasks_before_they_are_grouped(raw):
     report = analytics.flight_repeat_report(raw)
     assert [tuple(r) for r in report.collect()] == [(dt.date(2024, 4, 2), 3, 2, 1)]
     assert not grouped_before_dealt(report)
+
+
+def test_both_ends_of_connections_share_one_shuffle_of_the_flights(raw):
+    missed = deliveries.missed_connections(deliveries.unique_flights(cleaning.clean_flights(raw, with_row_id=False)))
+    assert [tuple(r) for r in missed.collect()] == [("XX", "BBB", 1, 0, 0, 1)]
+    assert "ReusedExchange" in plan_text(missed)
