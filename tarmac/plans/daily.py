@@ -37,11 +37,12 @@ from tarmac.operators import changes, quality
 from tarmac.plans import cleaning, reporting
 from tarmac.sources import catalog, parts
 from tarmac.sources.readers import read
-from tarmac.sources.workspace import folder_names, path_exists
+from tarmac.sources.workspace import folder_names, path_exists, scratch_dir
 from tarmac.sources.writers import (
     append_audit,
     append_audit_rows,
     check_append_schema,
+    deal_days,
     next_version,
     observed_write,
     read_audit,
@@ -104,12 +105,13 @@ class EmptyBatchError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Folder layout of one deployment under ``root``."""
+    """Folder layout of one deployment under ``root``. Its drops may land under another folder, ``landing``."""
 
     root: str
+    landing: str | None = None
 
     def bronze(self, dataset: str) -> str:
-        return f"{self.root.rstrip('/')}/bronze/{BRONZE[dataset].folder}"
+        return f"{(self.landing or self.root).rstrip('/')}/bronze/{BRONZE[dataset].folder}"
 
     def silver(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/silver/{table}"
@@ -510,13 +512,27 @@ def _gold_inputs(spark: SparkSession, layout: Layout) -> str:
     return hashlib.sha256(repr((current_path(spark, layout, "flights"), days)).encode()).hexdigest()[:12]
 
 
-def add_gold_days(flights: DataFrame, carriers: DataFrame, planes: DataFrame, gold_days: str, name: str = GOLD_TABLE) -> None:
+def add_gold_days(
+    flights: DataFrame, carriers: DataFrame, planes: DataFrame, gold_days: str, name: str = GOLD_TABLE, in_turn: bool = False
+) -> None:
     """Adds the load days of ``flights`` to a gold table that keeps all days, each replacing only its own rows.
 
     ``carriers`` and ``planes`` are versions (``reporting.carrier_versions``, ``reporting.plane_versions``): a flight
     takes what was known on its load day. The table lies under ``gold_days`` in parts (``tarmac.sources.parts``).
+    With ``in_turn`` each load day is a write of its own, in date order. All days are looked up together before, so that
+    the versions are sent to the executors once and not for every day.
     """
-    replace_gold_days(reporting.flight_report_as_of(flights, carriers, planes), gold_days, name)
+    rows = reporting.flight_report_as_of(flights, carriers, planes)
+    if not in_turn:
+        replace_gold_days(rows, gold_days, name)
+        return
+    spark = flights.sparkSession
+    by_day = scratch_dir(spark, "gold-by-day")
+    write(deal_days(rows), by_day, partition_by=[LOAD])
+    stored = read(spark, by_day, "parquet", schemas.GOLD_DDL).select(*schemas.GOLD_COLUMNS)
+    for folder in folder_names(spark, by_day):
+        if folder.startswith(f"{LOAD}="):
+            replace_gold_days(stored.where(F.col(LOAD) == F.lit(_day(folder.partition("=")[2]))), gold_days, name)
 
 
 def replace_gold_days(rows: DataFrame, gold_days: str, name: str = GOLD_TABLE) -> None:
@@ -630,16 +646,19 @@ def daily_load(
     layer: str = "all",
     max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT,
     incremental_gold: bool = False,
+    landing: str | None = None,
 ) -> dict:
     """Runs one load day through every layer, or through the one named (case ignored).
 
+    Drops are read from under ``landing``, if given, else from under ``root``.
+
     An unknown layer name is an error. A rejected flights load raises
     ``VolumeCheckError`` before gold is touched.
     """
     name = layer.strip().lower()
     if name not in (*LAYERS, "all"):
         raise ValueError(f"unknown layer {layer!r}; expected one of {', '.join((*LAYERS, 'all'))}")
-    layout = Layout(root)
+    layout = Layout(root, landing)
     result: dict = {}
     if name in ("env_setup", "all"):
         result["env_setup"] = setup_environment(spark, layout)
@@ -664,9 +683,12 @@ def catch_up(
     root: str,
     through=None,
     max_growth_pct: float = quality.DEFAULT_MAX_GROWTH_PCT,
+    landing: str | None = None,
 ) -> DataFrame:
     """Loads every landed drop not on record yet (up to ``through``), one pass per dataset.
 
+    Drops are read from under ``landing``, if given, else from under ``root``.
+
     Late drops count too. The tables end as if ``daily_load`` had run for all drops in date order, with a
     scheduler that moves on to the next day after a rejected flights load:
 
@@ -681,7 +703,7 @@ def catch_up(
     completed by the next. Drops without rows are not put on record. A run without new drops changes nothing.
     Returns the load-audit table.
     """
-    layout = Layout(root)
+    layout = Layout(root, landing)
     setup_environment(spark, layout)
     until = dt.date.max if through is None else _day(through)
 

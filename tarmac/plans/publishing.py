@@ -129,9 +129,7 @@ def gold_history_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     load day. Returns the whole table after the last day.
     """
     gold = f"{scratch_dir(spark, 'gold-history')}/reporting"
-    by_day = scratch_dir(spark, "flights-by-day")
-    write(raw_table(spark, raw_dir, "flight_legs").hint("rebalance", LOAD), by_day, partition_by=[LOAD])
-    raw = read(spark, by_day, "parquet", schemas.FLIGHTS_RAW)
+    raw = raw_table(spark, raw_dir, "flight_legs")
     versions = {}
     for name, rows in (
         ("carriers", reporting.carrier_versions(cleaning.silver_carriers(spark, raw_dir))),
@@ -141,9 +139,9 @@ def gold_history_table(spark: SparkSession, raw_dir: str) -> DataFrame:
         write(rows, path)
         versions[name] = spark.read.parquet(path)
     gate = history.flights_volume_gate(raw).where(F.col("status") == ACCEPTED)
-    for day in sorted(r[0] for r in gate.select(LOAD).collect()):
-        flights = cleaning.clean_flights(raw.where(F.col(LOAD) == F.lit(day)))
-        daily.add_gold_days(flights, versions["carriers"], versions["planes"], gold)
+    accepted = [r[0] for r in gate.select(LOAD).collect()]
+    flights = cleaning.clean_flights(raw.where(F.col(LOAD).isin(accepted)))
+    daily.add_gold_days(flights, versions["carriers"], versions["planes"], gold, in_turn=True)
     return parts.read_parts(spark, gold, schemas.GOLD_DDL).select(*schemas.GOLD_COLUMNS)
 
 

@@ -93,6 +93,15 @@ def write(
     writer.save(path)
 
 
+def deal_days(df: DataFrame) -> DataFrame:
+    """Rows dealt over tasks for a write by load day, each large day over as many as can run at once.
+
+    A day then lies in several files, and jobs that read one day at a time keep all cores busy.
+    """
+    shares = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(schemas.LOAD_DATE, F.pmod(F.xxhash64(*df.columns), F.lit(shares)))
+
+
 def replace_day(df: DataFrame, path: str, day: dt.date, partition_by: str) -> None:
     """Makes ``df`` all that the table at ``path``, partitioned by load day and ``partition_by``, holds for ``day``.
 
