@@ -19,7 +19,7 @@ from tarmac.plans import city, cleaning, daily, history, reporting
 from tarmac.sources import catalog, parts
 from tarmac.sources.readers import raw_table, read
 from tarmac.sources.workspace import scratch_dir
-from tarmac.sources.writers import read_audit, replace_day, write
+from tarmac.sources.writers import deal_days, read_audit, replace_day, write
 
 LOAD = schemas.LOAD_DATE
 REFRESH_DAY = dt.date(2024, 4, 15)
@@ -88,7 +88,7 @@ def load_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     layout = daily.Layout(scratch_dir(spark, "load-history"))
     # Split by day once, so that each load reads its own day only.
     by_day = f"{layout.root}/raw"
-    write(raw_table(spark, raw_dir, "flight_legs").hint("rebalance", LOAD), by_day, partition_by=[LOAD])
+    write(deal_days(raw_table(spark, raw_dir, "flight_legs")), by_day, partition_by=[LOAD])
     raw = read(spark, by_day, "parquet", schemas.FLIGHTS_RAW)
     days = [r[0] for r in raw.select(LOAD).distinct().orderBy(LOAD).collect()]
     for version, day in enumerate(days, start=1):
