@@ -13,10 +13,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +31,10 @@ END_OF_TEXT = 2
 # Lengths are told apart in steps of this many tokens, which bounds the linear program.
 STEP = 16
 CAPACITY = SEQUENCE // STEP
-# Distinct words whose ids a task remembers.
+# Distinct words whose ids a Python worker remembers.
 REMEMBERED = 1 << 20
+# Characters of text that are looked up together.
+TOGETHER = 1 << 22
 # Pieces that one task ranks.
 RANKED = 100_000
 
@@ -87,25 +92,44 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        words = set().union(*split)
-        new = {w for w in words if w not in self.known}
-        if new:
-            self._learn(new)
-        # The words of these texts alone fit the processor's cache.
-        ids = {w: self.known[w] for w in words}
-        return [b"".join(map(ids.__getitem__, own)) for own in split]
+        # Each distinct word of these texts is looked up once, however often it occurs.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array([t or "" for t in texts], pa.string())))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_pylist()
+        self.known[b""] = b""  # stands before leading and after trailing white space
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            self._learn({w for w, known in zip(words, ids) if known is None})
+            ids = list(map(self.known.get, words))
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, ends, data = joined.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in zip(bounds, bounds[1:])]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a definition, which a Python worker keeps for its next tasks with the words it knows."""
+    return WordTokenizer(definition)
+
+
+def _together(texts: pd.Series) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``TOGETHER`` characters, or one longer text."""
+    part = np.cumsum([len(t or "") for t in texts]) // TOGETHER
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(starts, starts[1:]))
 
 
 def _pieces(definition):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordTokenizer(definition.value), np.array([END_OF_TEXT], "<u4").tobytes()
+        tokenizer, end = word_tokenizer(definition.value), np.array([END_OF_TEXT], "<u4").tobytes()
         piece = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part, rows = batch.iloc[at : at + 64], []
+            for near in _together(batch["text"]):
+                part, rows = batch.iloc[near], []
                 for doc, ids in zip(part["doc_id"].tolist(), tokenizer.encode(part["text"].tolist())):
                     ids += end
                     n = len(ids) // 4

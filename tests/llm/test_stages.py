@@ -76,6 +76,19 @@ def test_word_ids_equal_the_tokenizers_own():
         assert list(memoryview(ids).cast("I")) == expected, text
 
 
+def test_a_worker_tokenizes_a_word_once_for_all_its_tasks(monkeypatch):
+    from pathlib import Path
+
+    definition, asked = Path(packing.default_tokenizer()).read_text(), []
+    learn = packing.WordTokenizer._learn
+    monkeypatch.setattr(packing.WordTokenizer, "_learn", lambda self, new: (asked.extend(new), learn(self, new))[1])
+    packing.word_tokenizer.cache_clear()
+    first = packing.word_tokenizer(definition).encode([" A  b\tc ", None, "", "b"])
+    again = packing.word_tokenizer(definition).encode(["a b c", "d"])
+    assert first[0] == again[0] and first[1:3] == [b"", b""] and first[3] in first[0]
+    assert sorted(asked) == [b"a", b"b", b"c", b"d"]
+
+
 @pytest.fixture()
 def folder():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
