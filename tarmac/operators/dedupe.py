@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows that one task groups whole, at most on average.
+ROWS_TOGETHER = 2_000_000
+
+
 def distinct_rows(df: DataFrame, ignore: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Collapses identical rows (NULL equal to NULL), optionally ignoring some columns first."""
     return df.drop(*ignore).distinct()
@@ -20,9 +24,14 @@ def meet_equal_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """``df`` dealt over tasks so that rows equal in ``columns`` meet, ready to be grouped by all of them.
 
     For wide rows of which few repeat. Grouped where they are read, they would fill a task's memory with nearly
-    its whole file split and hardly get fewer. Dealt first, a task holds one shuffle partition.
+    its whole file split and hardly get fewer. Dealt first, a task holds one shuffle partition. Large tables get more
+    partitions than the session's usual number, so that a task's memory does not grow with the table. For
+    this, the rows are counted first.
     """
-    return df.repartition(*columns)
+    needed = -(-df.count() // ROWS_TOGETHER)
+    if needed <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(*columns)
+    return df.repartition(needed, *columns)
 
 
 def latest_per_key(

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.operators import dedupe
 from tarmac.plans import cleaning, daily, reporting
 from tarmac.sources import parts
 from tarmac.sources.writers import deal_days
@@ -43,3 +44,11 @@ def test_drops_may_land_apart_from_the_deployment():
     layout = daily.Layout("/deployment", landing="/drops/")
     assert layout.bronze("flights") == "/drops/bronze/flights"
     assert layout.silver("flights") == "/deployment/silver/flights"
+
+
+def test_tasks_that_group_equal_rows_get_no_more_rows_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_TOGETHER", 10)
+    rows = spark.range(195).select((F.col("id") % 150).alias("n"))
+    dealt = dedupe.meet_equal_rows(rows, ["n"])
+    assert dealt.rdd.getNumPartitions() == 20
+    assert dealt.groupBy("n").count().groupBy("count").count().orderBy("count").collect() == [(1, 105), (2, 45)]
