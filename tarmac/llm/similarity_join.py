@@ -26,7 +26,7 @@ from tarmac.llm.components import smallest_reachable
 from tarmac.llm.own_ids import OWN_ID, with_own_ids
 from tarmac.llm.text_hash import SPACED, encoded, mix, sequence_hashes, word_hashes
 from tarmac.operators.lookup import broadcast_if_small
-from tarmac.sources.workspace import release_finished, scratch_dir, shared_dir
+from tarmac.sources.workspace import delete_folder, release_finished, scratch_dir, shared_dir
 
 WORDS = 5
 PERCENT = 80
@@ -248,9 +248,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_alike(left, sizes, texts)).unionByName(copies)
     release_finished(spark)
     group = smallest_reachable(links)
-    return documents.join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
+    groups = (
+        documents.join(group.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"))
+        .checkpoint()
     )
+    delete_folder(spark, path)
+    return groups
 
 
 def drop_similar_documents(docs: DataFrame) -> DataFrame:
@@ -261,6 +265,7 @@ def drop_similar_documents(docs: DataFrame) -> DataFrame:
     """
     rows = with_own_ids(docs)
     groups = similar_documents(rows.select(F.col(OWN_ID).alias("doc_id"), "text"))
+    release_finished(docs.sparkSession)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(OWN_ID))
     return rows.join(kept, OWN_ID, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 

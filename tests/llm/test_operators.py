@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
@@ -22,10 +23,12 @@ from tarmac.llm import (
     quality,
     sharding,
     similarity_join,
+    text_hash,
     toxicity,
     url_filter,
     vector_search,
 )
+from tarmac.sources.workspace import folder_names, shared_dir
 
 DOCS = "doc_id long, text string, n long"
 
@@ -156,6 +159,16 @@ def test_outermost_windows_cover_what_all_windows_cover():
     assert len(covered(kept)) == sum(high[kept] - low[kept] + 1)
 
 
+def test_functions_sent_to_executors_hold_no_tables():
+    text_hash.word_hashes([b"some words"], text_hash.SPACED)
+    assert len(cloudpickle.dumps(passages._windows((0,)))) < 100_000
+
+
+def test_similar_documents_leave_no_scratch_files(spark, docs):
+    similarity_join.similar_documents(docs).collect()
+    assert not [name for name in folder_names(spark, f"{shared_dir(spark)}/tarmac") if name.startswith("shingle-lists")]
+
+
 def test_benchmark_text_equals_brute_force(spark, docs, rows, tmp_dir):
     items = [(1, " ".join(rows[52][1].split()[35:60])), (2, "ünï çödé"), (3, None), (4, ""), (10, rows[3][1]), (10, rows[3][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
