gold_history_table: shuffle the gold rows once, not again for each load day

Symptom: gold_history_table wrote and read every gold row twice through the shuffle, 1051 MB for 0.09 GB of input.
Evidence: one shuffle split the rows by load day; the write of each of the 90 days then shuffled its rows again by flight date. The plan had 92 exchanges.
Fix: the rows are split by load day and flight date in the first shuffle, so each day is written from where it lies; adaptive execution splits large groups.
Effect: at 1 GB of input CPU 1692 -> 1521 s, shuffle 10.39 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.86 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7557 -> 6562 s, shuffle 70.53 -> 36.96 GB, spill 1.92 -> 0.00 GB, read 20.54 -> 17.52 GB, longest task 26 -> 40 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1883 -> 1610 s, shuffle 10.33 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.85 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 218 -> 252 MB.

@@ -520,7 +520,8 @@ def add_gold_days(
     ``carriers`` and ``planes`` are versions (``reporting.carrier_versions``, ``reporting.plane_versions``): a flight
     takes what was known on its load day. The table lies under ``gold_days`` in parts (``tarmac.sources.parts``).
     With ``in_turn`` each load day is a write of its own, in date order. All days are looked up together before, so that
-    the versions are sent to the executors once and not for every day.
+    the versions are sent to the executors once and not for every day. They are also split into gold's folders then, so
+    that the writes of single days need no shuffle.
     """
     rows = reporting.flight_report_as_of(flights, carriers, planes)
     if not in_turn:
@@ -528,17 +529,21 @@ def add_gold_days(
         return
     spark = flights.sparkSession
     by_day = scratch_dir(spark, "gold-by-day")
-    write(deal_days(rows), by_day, partition_by=[LOAD])
+    write(deal_days(rows, "fly_date"), by_day, partition_by=schemas.GOLD_PARTITIONS)
     stored = read(spark, by_day, "parquet", schemas.GOLD_DDL).select(*schemas.GOLD_COLUMNS)
     for folder in folder_names(spark, by_day):
         if folder.startswith(f"{LOAD}="):
-            replace_gold_days(stored.where(F.col(LOAD) == F.lit(_day(folder.partition("=")[2]))), gold_days, name)
+            day = _day(folder.partition("=")[2])
+            replace_gold_days(stored.where(F.col(LOAD) == F.lit(day)), gold_days, name, dealt=True)
 
 
-def replace_gold_days(rows: DataFrame, gold_days: str, name: str = GOLD_TABLE) -> None:
-    """Makes gold ``rows`` all that a table that keeps all days holds of their load days."""
+def replace_gold_days(rows: DataFrame, gold_days: str, name: str = GOLD_TABLE, dealt: bool = False) -> None:
+    """Makes gold ``rows`` all that a table that keeps all days holds of their load days.
+
+    ``dealt`` rows are written without a shuffle (see ``parts.write_parts``).
+    """
     spark = rows.sparkSession
-    number = parts.write_parts(rows, gold_days, schemas.GOLD_PARTITIONS)
+    number = parts.write_parts(rows, gold_days, schemas.GOLD_PARTITIONS, dealt=dealt)
     folders = parts.part_folders(spark, gold_days)
     known = catalog.registered_schema(spark, name, gold_days) is not None
     if known:

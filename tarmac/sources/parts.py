@@ -32,16 +32,19 @@ def next_write(spark: SparkSession, root: str) -> int:
     return max(_numbered(matching_paths(spark, f"{root.rstrip('/')}/{WRITE}=*")), default=-1) + 1
 
 
-def write_parts(df: DataFrame, root: str, by: list[str], number: int | None = None) -> int:
+def write_parts(df: DataFrame, root: str, by: list[str], number: int | None = None, dealt: bool = False) -> int:
     """Writes ``df`` as the new content of every part it holds; returns the write's number.
 
     The first column of ``by`` names the part, further ones split it into folders. A part needs a row to be
     replaced. A ``number`` used before does that write again, for a caller that repeats its steps after a failure.
+    Rows are shuffled so that each folder gets few files, unless they are ``dealt`` so already, such as those read from
+    a table split by the same columns.
     """
     spark = df.sparkSession
     if number is None:
         number = next_write(spark, root)
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(_folder(root, number))
+    rows = df if dealt else df.hint("rebalance", *by)
+    rows.write.mode("overwrite").partitionBy(*by).parquet(_folder(root, number))
     return number
 
 

@@ -93,11 +93,15 @@ def write(
     writer.save(path)
 
 
-def deal_days(df: DataFrame) -> DataFrame:
+def deal_days(df: DataFrame, within: str | None = None) -> DataFrame:
     """Rows dealt over tasks for a write by load day, each large day over as many as can run at once.
 
-    A day then lies in several files, and jobs that read one day at a time keep all cores busy.
+    A day then lies in several files, and jobs that read one day at a time keep all cores busy. For a write by load day
+    and a column ``within`` it, rows that agree in both stay together, and adaptive execution splits only large groups.
+    So each folder gets few files.
     """
+    if within is not None:
+        return df.hint("rebalance", schemas.LOAD_DATE, within)
     shares = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(schemas.LOAD_DATE, F.pmod(F.xxhash64(*df.columns), F.lit(shares)))
 

@@ -33,6 +33,32 @@ def test_gold_days_added_in_turn_are_looked_up_together(spark, tmp_dir, monkeypa
     assert parts.next_write(spark, gold) == len(DAYS)
 
 
+def test_gold_days_added_in_turn_are_shuffled_once_for_all_days(spark, tmp_dir, monkeypatch):
+    fields = schemas.FLIGHTS_RAW.fieldNames()
+    common = {"Year": 2024, "Month": 4, "UniqueCarrier": "XX", "Origin": "AAA", "Dest": "BBB", "Cancelled": 0, "Diverted": 0}
+    # Made up: on each load day two equal rows, a flight of an earlier day and one without a flying day.
+    made_up = [common | {"FlightNum": n, "DayofMonth": d, "dw_load_date": day} for day in DAYS for n, d in ((1, 1), (1, 1), (2, 3), (3, None))]
+    raw = spark.createDataFrame([tuple(row.get(c) for c in fields) for row in made_up], schemas.FLIGHTS_RAW)
+    names = spark.createDataFrame([], "Code string, Description string, dw_load_date date")
+    registry = spark.createDataFrame([], schemas.PLANES_RAW_DDL)
+    versions = reporting.carrier_versions(names), reporting.plane_versions(cleaning.clean_planes(registry))
+    dealt, hint = [], type(raw).hint
+
+    def noted(df, name, *columns):
+        dealt.extend([columns] if name == "rebalance" else [])
+        return hint(df, name, *columns)
+
+    monkeypatch.setattr(type(raw), "hint", noted)
+    gold = f"{tmp_dir}/gold"
+    daily.add_gold_days(cleaning.clean_flights(raw), *versions, gold, name="gold.dealt_once", in_turn=True)
+    assert dealt == [("dw_load_date", "fly_date")]
+    stored = parts.read_parts(spark, gold, schemas.GOLD_DDL)
+    first, third = dt.date(2024, 4, 1), dt.date(2024, 4, 3)
+    want = [(day, n, date) for day in DAYS for n, date in ((1, first), (1, first), (2, third), (3, None))]
+    assert sorted(spark_rows(stored, ["dw_load_date", "FlightNum", "fly_date"]), key=str) == sorted(want, key=str)
+    assert stored.select("stg_id").distinct().count() == len(made_up)
+
+
 def test_a_load_day_is_dealt_over_several_tasks(spark):
     rows = spark.range(100).withColumn("dw_load_date", F.date_add(F.lit(DAYS[0]), (F.col("id") % 2).cast("int")))
     dealt = deal_days(rows)
